@@ -155,7 +155,7 @@ FROM sms_messages
 """
 
 
-def _classifier_folder(spark: SparkSession, base_dir: str) -> str:
+def classifier_folder(spark: SparkSession, base_dir: str) -> str:
     return job_folder(spark, "spam_classifier", base_dir, str(SPLIT_SEED))
 
 
@@ -170,7 +170,7 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         "is_spam", (F.col("label") == F.lit("spam")).cast("double"))
     train, test = train_test_split(corpus, "msg_id", SPLIT_SEED, TEST_FRACTION)
     fitted = fit_text_classifier(train, "text", "is_spam")
-    folder = _classifier_folder(spark, base_dir)
+    folder = classifier_folder(spark, base_dir)
     fitted.model.write().overwrite().save(f"{folder}/model")
     scored = score_texts(fitted.model, test, "text").withColumn(
         "predicted_spam", F.col("probability") > F.lit(0.5))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.columns import money_sum, utc_date
+from larkspur.functions.columns import event_code, money_sum, utc_date
 from larkspur.operators.behavior import top_category_ranks, user_features
 from larkspur.operators.profile import count_by_keys, distinct_counts, distinct_values
 from larkspur.operators.ranking import frequency_ranking, top_values
+from larkspur.operators.sequences import array_shape, flatten_steps, pack_sequences
 from larkspur.sources.tables import read_table
 
 FEATURE_COLUMNS = ["view_count", "cart_count", "brand1_count", "brand2_count",
@@ -219,3 +220,60 @@ def approx_daily_sessions(spark: SparkSession, base_dir: str,
     return events.groupBy(utc_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.approx_count_distinct("user_session", relative_sd).alias("sessions_estimate"))
+
+
+def event_sequences(spark: SparkSession, base_dir: str, steps: int = 8) -> DataFrame:
+    """Each user's events in blocks of ``steps`` × [price (null as 0), event code].
+
+    Rows are ordered by event time, event code, product id and price (nulls
+    first); rows with a null user are dropped, repeated rows are kept.
+    """
+    events = shop_events(spark, base_dir).where(F.col("user_id").isNotNull())
+    code = event_code("event_type")
+    return pack_sequences(
+        events, "user_id",
+        order=[F.col("event_time"), code, F.col("product_id"), F.col("price")],
+        step=[F.coalesce(F.col("price"), F.lit(0.0)), code], steps=steps)
+
+
+def sequence_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank, number of steps and features per step of each packed block."""
+    blocks = event_sequences(spark, base_dir)
+    rank, outer, inner = array_shape(blocks, "steps")
+    return blocks.select("user_id", "block", rank.cast("int").alias("array_rank"),
+                         outer.cast("int").alias("n_steps"), inner.cast("int").alias("n_features"))
+
+
+def sequence_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each packed block flattened row-major into one array of values."""
+    blocks = event_sequences(spark, base_dir)
+    return blocks.select("user_id", "block", flatten_steps("steps").alias("values"))
+
+
+_SEQUENCE_ROWS_SQL = """
+SELECT user_id,
+       CAST(floor((row_number() OVER (PARTITION BY user_id ORDER BY event_time, code, product_id,
+             price NULLS FIRST) - 1) / 8) AS INTEGER) AS block,
+       row_number() OVER (PARTITION BY user_id ORDER BY event_time, code, product_id,
+             price NULLS FIRST) AS pos,
+       [coalesce(price, 0.0), CAST(code AS DOUBLE)] AS step
+FROM (SELECT *, CASE event_type WHEN 'view' THEN 0 WHEN 'cart' THEN 1
+                 WHEN 'remove_from_cart' THEN 2 WHEN 'purchase' THEN 3 ELSE -1 END AS code
+      FROM shop_events WHERE user_id IS NOT NULL)
+"""
+
+EVENT_SEQUENCES_SQL = f"""
+SELECT user_id, block, list(step ORDER BY pos) AS steps
+FROM ({_SEQUENCE_ROWS_SQL}) GROUP BY user_id, block
+"""
+
+SEQUENCE_SHAPE_SQL = f"""
+SELECT user_id, block, 2 AS array_rank, CAST(count(*) AS INTEGER) AS n_steps,
+       2 AS n_features
+FROM ({_SEQUENCE_ROWS_SQL}) GROUP BY user_id, block
+"""
+
+SEQUENCE_FLATTEN_SQL = f"""
+SELECT user_id, block, flatten(list(step ORDER BY pos)) AS "values"
+FROM ({_SEQUENCE_ROWS_SQL}) GROUP BY user_id, block
+"""
