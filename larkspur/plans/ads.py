@@ -30,7 +30,7 @@ def ad_length_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 AD_LENGTH_BY_LABEL_SQL = """
 SELECT label, CAST(count(*) AS BIGINT) AS ad_count, avg(length(text)) AS avg_length,
-       avg(len(list_filter(string_split(text, ' '), t -> t <> ''))) AS avg_tokens
+       avg(len(list_filter(string_split(text, ' '), lambda t: t <> ''))) AS avg_tokens
 FROM ad_texts WHERE text IS NOT NULL GROUP BY label
 """
 

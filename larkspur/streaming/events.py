@@ -202,3 +202,27 @@ def stream_user_activity_upsert(spark: SparkSession, base_dir: str) -> DataFrame
     folder = job_folder(spark, "stream_user_activity_upsert", source)
     run_to_end(start_activity_upsert(spark, source, folder))
     return current_activity(spark, folder)
+
+
+STREAM_HOURLY_EVENT_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+       event_type, CAST(count(*) AS BIGINT) AS event_count
+FROM shop_events GROUP BY 1, 2, 3
+"""
+
+STREAM_DEDUP_EVENTS_SQL = """
+SELECT DISTINCT event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session
+FROM shop_events
+"""
+
+STREAM_USER_ACTIVITY_UPSERT_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS view_count,
+       CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart_count,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase_count,
+       coalesce(CAST(sum(CAST(price AS DECIMAL(26,8))) AS DOUBLE), 0.0) AS total_price,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM shop_events WHERE user_id IS NOT NULL GROUP BY user_id
+"""
