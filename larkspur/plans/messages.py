@@ -25,7 +25,7 @@ from larkspur.models.text import (
 )
 from larkspur.operators.split import split_label, train_test_split
 from larkspur.session import job_folder
-from larkspur.sources.csv import write_csv_headerless
+from larkspur.sources.csv import read_delimited_headerless, write_csv_headerless
 from larkspur.sources.ingest import valid_messages
 from larkspur.sources.tables import read_table
 
@@ -201,6 +201,6 @@ def tsv_corpus_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = f"{job_folder(spark, 'tsv_corpus_read', base_dir)}/tsv"
     write_csv_headerless(messages(spark, base_dir).select("label", "text"), folder, sep="\t")
-    return spark.read.schema(TSV_SCHEMA).option("sep", "\t").option("multiLine", True) \
-        .option("header", False).csv(folder)
+    return read_delimited_headerless(spark, folder, TSV_SCHEMA.fieldNames(), sep="\t",
+                                     schema=TSV_SCHEMA, multiline=True)
 
