@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larkspur.models.clustering import compare_k, fit_kmeans
 from larkspur.operators.profile import describe_columns
 from larkspur.operators.scaling import scale_columns
-from larkspur.session import job_folder
+from larkspur.session import input_fingerprint, is_complete, job_folder, table_path
 from larkspur.sources.tables import read_table
 
 MEASURES = ["connection_minutes", "bytes_transferred", "kali_trace_used",
@@ -64,6 +64,11 @@ def _cluster(spark: SparkSession, base_dir: str, k: int):
     return fit_kmeans(points, ["session_id"], SCALED, k, seed=SEED)
 
 
+def _clusters_folder(spark: SparkSession, base_dir: str, k: int) -> str:
+    source = input_fingerprint(spark, table_path(base_dir, "net_sessions"))
+    return f"{job_folder(spark, 'intrusion_clusters', source, str(k), str(SEED))}/clusters"
+
+
 def intrusion_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Cluster label (0..k-1) per complete session, k = 2 by default.
 
@@ -71,11 +76,17 @@ def intrusion_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFr
     is a stable table rather than a plan that would refit on every action.
     """
     clustering = _cluster(spark, base_dir, k)
-    out = f"{job_folder(spark, 'intrusion_clusters', base_dir, str(k))}/clusters"
+    out = _clusters_folder(spark, base_dir, k)
     clustering.assignments.select("session_id", "cluster").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def stored_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """The written assignment for this input, clustering first when there is none."""
+    out = _clusters_folder(spark, base_dir, k)
+    return spark.read.parquet(out) if is_complete(spark, out) else intrusion_clusters(spark, base_dir, k)
+
+
 def intrusion_k_comparison(spark: SparkSession, base_dir: str, ks=(2, 3)) -> DataFrame:
     """Cost and smallest/largest cluster size for each k."""
     points = scaled_session_features(spark, base_dir)
@@ -94,7 +105,7 @@ def session_kmeans_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intrusion_cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cluster (k = 2): size, mean raw measures and distinct locations."""
-    clusters = intrusion_clusters(spark, base_dir)
+    clusters = stored_clusters(spark, base_dir)
     raw = complete_sessions(spark, base_dir)
     joined = raw.join(clusters, "session_id")
     return joined.groupBy("cluster").agg(

@@ -24,7 +24,7 @@ from larkspur.models.text import (
     vocabulary,
 )
 from larkspur.operators.split import split_label, train_test_split
-from larkspur.session import job_folder
+from larkspur.session import input_fingerprint, job_folder, table_path
 from larkspur.sources.csv import read_delimited_headerless, write_csv_headerless
 from larkspur.sources.ingest import valid_messages
 from larkspur.sources.tables import read_table
@@ -156,7 +156,9 @@ FROM sms_messages
 
 
 def classifier_folder(spark: SparkSession, base_dir: str) -> str:
-    return job_folder(spark, "spam_classifier", base_dir, str(SPLIT_SEED))
+    """Where the spam model for this corpus (identified by its files) is written."""
+    source = input_fingerprint(spark, table_path(base_dir, "sms_messages"))
+    return job_folder(spark, "spam_classifier", source, str(SPLIT_SEED))
 
 
 def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,3 +76,28 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times.
+
+    Jobs put it in their output folder name, so outputs written for one
+    version of an input are reused only while that input is unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|"
+                       f"{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a table whose write committed (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
