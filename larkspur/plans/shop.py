@@ -277,3 +277,67 @@ SEQUENCE_FLATTEN_SQL = f"""
 SELECT user_id, block, flatten(list(step ORDER BY pos)) AS "values"
 FROM ({_SEQUENCE_ROWS_SQL}) GROUP BY user_id, block
 """
+
+
+def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views, carts and purchases per top-level product category, with step rates.
+
+    The top-level category is the part of ``category_code`` before the first
+    dot (null codes form their own group).  ``view_to_cart`` is carts per
+    view and ``cart_to_purchase`` purchases per cart, null when the
+    denominator is 0.  One conditional aggregation, partial per partition.
+    """
+    events = shop_events(spark, base_dir)
+    t = F.col("event_type")
+    counts = events.groupBy(F.substring_index("category_code", ".", 1).alias("category")).agg(
+        F.count_if(t == "view").alias("view_count"),
+        F.count_if(t == "cart").alias("cart_count"),
+        F.count_if(t == "purchase").alias("purchase_count"))
+    return counts.select(
+        "category", "view_count", "cart_count", "purchase_count",
+        F.try_divide(F.col("cart_count"), F.col("view_count").cast("double")).alias("view_to_cart"),
+        F.try_divide(F.col("purchase_count"), F.col("cart_count").cast("double"))
+        .alias("cart_to_purchase"))
+
+
+CATEGORY_FUNNEL_SQL = """
+SELECT category, view_count, cart_count, purchase_count,
+       CASE WHEN view_count > 0 THEN cart_count / view_count END AS view_to_cart,
+       CASE WHEN cart_count > 0 THEN purchase_count / cart_count END AS cart_to_purchase
+FROM (SELECT split_part(category_code, '.', 1) AS category,
+             CAST(count(*) FILTER (WHERE event_type = 'view') AS BIGINT) AS view_count,
+             CAST(count(*) FILTER (WHERE event_type = 'cart') AS BIGINT) AS cart_count,
+             CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchase_count
+      FROM shop_events GROUP BY 1)
+"""
+
+
+def session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per non-null shop session: its user, events, time span, distinct
+    products and whether it contains a purchase.
+
+    ``user_id`` is the smallest non-null user seen in the session.
+    """
+    events = shop_events(spark, base_dir).where(F.col("user_session").isNotNull())
+    per_session = events.groupBy("user_session").agg(
+        F.min("user_id").alias("user_id"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.count_distinct("product_id").alias("distinct_products"),
+        F.max((F.col("event_type") == "purchase").cast("int")).alias("_bought"))
+    span = F.unix_micros("last_event_time") - F.unix_micros("first_event_time")
+    return per_session.select(
+        "user_session", "user_id", "event_count", "first_event_time", "last_event_time",
+        (span / F.lit(1_000_000.0)).alias("duration_seconds"), "distinct_products",
+        F.coalesce(F.col("_bought") == 1, F.lit(False)).alias("purchased"))
+
+
+SESSION_ACTIVITY_SQL = """
+SELECT user_session, min(user_id) AS user_id, CAST(count(*) AS BIGINT) AS event_count,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1000000.0 AS duration_seconds,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS distinct_products,
+       coalesce(bool_or(event_type = 'purchase'), false) AS purchased
+FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session
+"""

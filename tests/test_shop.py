@@ -18,6 +18,8 @@ EXACT = [
     (shop.brand_event_rows, shop.BRAND_EVENT_ROWS_SQL),
     (shop.brand_reach, shop.BRAND_REACH_SQL),
     (shop.approx_top_products, shop.APPROX_TOP_PRODUCTS_SQL),
+    (shop.category_funnel, shop.CATEGORY_FUNNEL_SQL),
+    (shop.session_activity, shop.SESSION_ACTIVITY_SQL),
 ]
 
 
