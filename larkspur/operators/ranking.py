@@ -95,3 +95,8 @@ def row_range(df: DataFrame, order: Sequence[Column | str], start: int, stop: in
         number_name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
     kept = numbered.where(F.col(number_name) >= F.lit(start))
     return kept.select(number_name, *(columns if columns is not None else df.columns))
+
+
+def sort_rows(df: DataFrame, col: str, ascending: bool = True) -> DataFrame:
+    """Global sort on one column; nulls first when ascending (range-partitioned)."""
+    return df.orderBy(F.asc_nulls_first(col) if ascending else F.desc_nulls_last(col))

@@ -122,3 +122,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def table_from_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
+    """A small table from literal rows and a declared schema."""
+    return spark.createDataFrame(list(rows), schema)

@@ -151,3 +151,12 @@ def test_tsv_round_trip(spark, sf_small):
     assert back.count() == src.count()
     non_null = src.where("text IS NOT NULL AND text <> ''")
     assert non_null.exceptAll(back).count() == 0
+
+
+def test_builtin_tokens_equal_mllib_tokenizer(spark, sf_small, odd_dir):
+    from larkspur.functions.text import token_array, tokenize
+
+    for base in (sf_small, odd_dir):
+        docs = messages.messages(spark, base).where("text IS NOT NULL")
+        both = tokenize(docs, "text", "mllib").withColumn("builtin", token_array("text"))
+        assert both.where("NOT (mllib <=> builtin)").count() == 0
