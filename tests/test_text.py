@@ -136,7 +136,7 @@ def test_spam_classifier_report(spark, sf_small):
     assert r.true_spam + r.false_spam + r.missed_spam + r.true_ham == r.test_rows
     spam = r.true_spam + r.missed_spam
     m = max(spam, r.test_rows - spam) / r.test_rows
-    assert r.accuracy >= m + (1 - m) / 2 - 0.05
+    assert r.accuracy >= m + (1 - m) / 2
 
 
 def test_ad_classifier_report(spark, sf_small):
