@@ -91,3 +91,17 @@ def utc_hour_start(ts: str | Column) -> Column:
     """The timestamp truncated to the start of its UTC hour."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def exact_mean(value: str | Column) -> Column:
+    """Mean of a column of decimal-valued numbers from an exact decimal sum.
+
+    For measurements recorded with a few decimals the sum is exact, so the
+    mean does not depend on how rows are split over partitions.
+    """
+    return money_avg(value)
+
+
+def exact_total(value: str | Column) -> Column:
+    """Exact sum of a column of decimal-valued numbers, as a double."""
+    return money_sum(value)

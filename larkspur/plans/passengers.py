@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.columns import decimal_number
+from larkspur.functions.columns import decimal_number, exact_mean
 from larkspur.models.classification import (
     confusion_cells,
     fit_logistic,
@@ -48,7 +48,7 @@ def passenger_survival_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return passengers(spark, base_dir).groupBy("sex", "pclass").agg(
         F.count(F.lit(1)).alias("passenger_count"),
         F.count_if(F.col("survived") == 1).alias("survivors"),
-        F.avg("fare").alias("avg_fare")) \
+        exact_mean("fare").alias("avg_fare")) \
         .select("sex", "pclass", "passenger_count", "survivors",
                 (F.col("survivors") / F.col("passenger_count")).alias("survival_rate"),
                 "avg_fare")
@@ -58,7 +58,7 @@ PASSENGER_SURVIVAL_RATES_SQL = """
 SELECT sex, pclass, CAST(count(*) AS BIGINT) AS passenger_count,
        CAST(count(*) FILTER (WHERE survived = 1) AS BIGINT) AS survivors,
        count(*) FILTER (WHERE survived = 1) / count(*) AS survival_rate,
-       avg(fare) AS avg_fare
+       CAST(sum(CAST(fare AS DECIMAL(26,8))) AS DOUBLE) / count(fare) AS avg_fare
 FROM passengers GROUP BY sex, pclass
 """
 
