@@ -153,3 +153,22 @@ def _by(col: str):
 
     # The confusion grid has four rows; these windows never see more.
     return Window.partitionBy(col)
+
+
+PASSENGER_FEATURE_ROWS_SQL = f"""
+WITH c AS ({COMPLETE_PASSENGER_ROWS_SQL}),
+codes AS ({PASSENGER_CATEGORY_CODES_SQL}),
+levels AS (SELECT column_name,
+                  list(value ORDER BY code) FILTER (WHERE code < m - 1) AS vals
+           FROM (SELECT *, count(*) OVER (PARTITION BY column_name) AS m FROM codes)
+           GROUP BY column_name)
+SELECT passenger_id, survived AS label,
+       list_concat(
+         [CAST(pclass AS DOUBLE)],
+         list_transform((SELECT vals FROM levels WHERE column_name = 'sex'),
+                        lambda v: CASE WHEN v = sex THEN 1.0 ELSE 0.0 END),
+         [age, CAST(sibsp AS DOUBLE), CAST(parch AS DOUBLE), fare],
+         list_transform((SELECT vals FROM levels WHERE column_name = 'embarked'),
+                        lambda v: CASE WHEN v = embarked THEN 1.0 ELSE 0.0 END)) AS features
+FROM c
+"""
