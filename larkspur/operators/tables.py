@@ -45,10 +45,25 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     return df.where(F.col(col) == F.lit(value))
 
 
+def complete_rows(df: DataFrame, columns: Sequence[str]) -> Column:
+    """True when none of ``columns`` is null (or NaN, for float columns).
+
+    Written as plain ``IS NOT NULL`` conditions so Parquet scans can skip on
+    them, which ``dropna``'s combined null count does not allow.
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    cond = F.lit(True)
+    for c in columns:
+        col = F.col(f"`{c}`")
+        cond = cond & col.isNotNull()
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            cond = cond & ~F.isnan(col)
+    return cond
+
+
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Narrow to ``columns`` and drop rows with a null, or NaN in a float column."""
-    narrowed = select_named(df, columns)
-    return narrowed.dropna(how="any", subset=list(columns))
+    return select_named(df, columns).where(complete_rows(df, columns))
 
 
 def fill_by_column(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

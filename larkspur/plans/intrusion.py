@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larkspur.models.clustering import compare_k, fit_kmeans
 from larkspur.operators.profile import describe_columns
+from larkspur.operators.tables import complete_rows
 from larkspur.operators.scaling import scale_columns
 from larkspur.session import input_fingerprint, is_complete, job_folder, table_path
 from larkspur.sources.tables import read_table
@@ -40,7 +41,8 @@ FROM net_sessions""" for m in MEASURES)
 
 def complete_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions with every measure present (location is not a measure)."""
-    return net_sessions(spark, base_dir).dropna(how="any", subset=MEASURES)
+    sessions = net_sessions(spark, base_dir)
+    return sessions.where(complete_rows(sessions, MEASURES))
 
 
 def scaled_session_features(spark: SparkSession, base_dir: str) -> DataFrame:
