@@ -49,7 +49,7 @@ def ad_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     preds = spark.read.parquet(f"{folder}/test_predictions")
     pos = F.col("label") == 1
     said = F.col("predicted_accept")
-    return preds.agg(
+    report = preds.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(pos & said).alias("true_pos"),
         F.count_if(~pos & said).alias("false_pos"),
@@ -57,3 +57,5 @@ def ad_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~pos & ~said).alias("true_neg")) \
         .withColumn("accuracy", F.try_divide(F.col("true_pos") + F.col("true_neg"),
                                              F.col("test_rows").cast("double")))
+    report.write.mode("overwrite").parquet(f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")

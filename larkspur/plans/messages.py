@@ -181,7 +181,7 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     preds = spark.read.parquet(f"{folder}/test_predictions")
     spam = F.col("label") == F.lit("spam")
     said_spam = F.col("predicted_spam")
-    return preds.agg(
+    report = preds.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(spam & said_spam).alias("true_spam"),
         F.count_if(~spam & said_spam).alias("false_spam"),
@@ -189,6 +189,8 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~spam & ~said_spam).alias("true_ham")) \
         .withColumn("accuracy", F.try_divide(F.col("true_spam") + F.col("true_ham"),
                                              F.col("test_rows").cast("double")))
+    report.write.mode("overwrite").parquet(f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")
 
 
 TSV_SCHEMA = T.StructType([T.StructField("label", T.StringType()),

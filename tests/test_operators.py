@@ -30,7 +30,8 @@ def test_merged_feature_tables_equal_one_pass_features(spark, odd_dir):
 
 
 def test_one_pass_features_plan_has_no_outer_join(spark, sf_tiny):
-    plan = shop.user_behaviour_features(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    features = behavior.user_features(shop.shop_events(spark, sf_tiny))
+    plan = features._jdf.queryExecution().executedPlan().toString()
     assert "FullOuter" not in plan and "BatchEvalPython" not in plan
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from larkspur.operators.behavior import user_features
 from larkspur.plans import (
     ads,
     intrusion,
@@ -54,7 +55,7 @@ def test_no_python_rows_or_cartesian_joins(spark, sf_tiny, report):
 
 
 def test_feature_scan_reads_only_needed_columns(spark, sf_tiny):
-    plan = _plan(shop.user_behaviour_features(spark, sf_tiny))
+    plan = _plan(user_features(shop.shop_events(spark, sf_tiny)))
     assert "ReadSchema: struct<event_type:string,brand:string,price:double,user_id:bigint>" in plan
     assert "FullOuter" not in plan
 
