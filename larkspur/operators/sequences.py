@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.operators.ranking import number_rows
 
@@ -43,9 +44,17 @@ def pack_sequences(df: DataFrame, entity: str, order: Sequence[Column],
     return packed.select(entity, "block", F.transform("_items", lambda x: x["_step"]).alias("steps"))
 
 
+def array_rank(df: DataFrame, col: str) -> int:
+    """Number of array nesting levels of ``col``, read from the schema."""
+    dtype, rank = df.schema[col].dataType, 0
+    while isinstance(dtype, T.ArrayType):
+        dtype, rank = dtype.elementType, rank + 1
+    return rank
+
+
 def array_shape(df: DataFrame, col: str) -> tuple[Column, Column, Column]:
-    """(rank, outer length, largest inner length) of a two-level array column."""
-    rank = F.lit(2)
+    """(rank, outer length, largest inner length) of an array-of-arrays column."""
+    rank = F.lit(array_rank(df, col))
     outer = F.size(col)
     inner = F.array_max(F.transform(col, lambda x: F.size(x)))
     return rank, outer, inner
