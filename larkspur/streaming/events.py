@@ -9,6 +9,9 @@ resumes where it left off.  Sinks are exactly-once:
   batch id with ``overwrite``, so a batch replayed after a failure replaces
   its own earlier output instead of adding to it.
 
+Hour counts are additive and kept without state, so they accept rows of any
+lateness; de-duplication keeps seen rows for 3 days of event time.
+
 ``run_to_end`` processes everything available and stops (``availableNow``),
 which is how the batch reports call these jobs; in production the same
 queries run with a processing-time trigger.
@@ -16,11 +19,11 @@ queries run with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.functions.columns import money_sum
+from larkspur.functions.columns import money_sum, utc_hour_start
 from larkspur.session import job_folder, table_path
 from larkspur.sources.tables import SHOP_EVENTS
 
@@ -60,34 +63,39 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def hourly_counts_stream(events: DataFrame) -> DataFrame:
-    """Running counts per (UTC hour, event type), late rows up to 3 days accepted."""
-    return (events.withWatermark("event_time", LATENESS)
-            .groupBy(F.window("event_time", "1 hour").alias("w"), F.col("event_type"))
-            .agg(F.count(F.lit(1)).alias("event_count")))
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Rows per (UTC hour, event type) of one batch of events."""
+    hour = utc_hour_start("event_time")
+    return events.groupBy(hour.alias("window_start"), F.col("event_type")).agg(
+        F.count(F.lit(1)).alias("event_count"))
 
 
 def start_hourly_counts(spark: SparkSession, source: str, folder: str,
                         files_per_batch: int | None = None) -> StreamingQuery:
-    """Write updated hour counts per micro-batch under ``folder/updates/batch=<id>``."""
-    counts = hourly_counts_stream(event_stream(spark, source, files_per_batch))
+    """Write each micro-batch's hour counts under ``folder/updates/batch=<id>``.
 
+    Counts are additive, so each batch stores only its own partial counts and
+    the table is their sum: no state is kept and no late row is ever dropped,
+    however late it arrives (a watermark would discard rows behind it).  A
+    replayed batch overwrites its own folder, so nothing is counted twice.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "event_type", "event_count", F.lit(batch_id).alias("batch"))
+        (hourly_counts(batch).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{folder}/updates/batch={batch_id}"))
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    return (event_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(availableNow=True).start())
 
 
 def current_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest count of each (hour, type) across all written micro-batches."""
+    """Counts per (hour, type) summed over every written micro-batch."""
     updates = spark.read.parquet(f"{folder}/updates")
-    latest = Window.partitionBy("window_start", "event_type").orderBy(F.desc("batch"))
-    return (updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select("window_start", "window_end", "event_type", "event_count"))
+    totals = updates.groupBy("window_start", "event_type").agg(
+        F.sum("event_count").alias("event_count"))
+    return totals.select("window_start",
+                         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                         "event_type", "event_count")
 
 
 def stream_hourly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,6 +61,18 @@ def test_hourly_counts_survive_restart(spark, sf_small):
     assert_same_rows(got, streams.STREAM_HOURLY_EVENT_COUNTS_SQL, sf_small)
 
 
+def test_hourly_counts_keep_rows_of_any_lateness(spark, odd_dir):
+    # The odd table is shuffled: rows arrive weeks out of order.
+    scratch, source, first, second = _staged_source(odd_dir)
+    folder = os.path.join(scratch, "job")
+    _copy(first, source, "a")
+    streams.run_to_end(streams.start_hourly_counts(spark, source, folder, files_per_batch=1))
+    _copy(second, source, "b")
+    streams.run_to_end(streams.start_hourly_counts(spark, source, folder, files_per_batch=1))
+    got = streams.current_hourly_counts(spark, folder)
+    assert_same_rows(got, streams.STREAM_HOURLY_EVENT_COUNTS_SQL, odd_dir)
+
+
 def test_dedup_survives_restart(spark, sf_small):
     scratch, source, first, second = _staged_source(sf_small)
     folder = os.path.join(scratch, "job")
