@@ -59,3 +59,10 @@ def ad_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                                              F.col("test_rows").cast("double")))
     report.write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
+
+
+# Report functions of this module, by name.
+REPORTS = [
+    "ad_length_by_label",
+    "ad_text_classifier",
+]

@@ -119,3 +119,14 @@ def intrusion_cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("pages_corrupted").alias("avg_pages_corrupted"),
         F.avg("wpm_typing_speed").alias("avg_wpm_typing_speed"),
         F.count_distinct("location").alias("location_count"))
+
+
+# Report functions of this module, by name.
+REPORTS = [
+    "session_profile",
+    "scaled_session_features",
+    "intrusion_clusters",
+    "intrusion_k_comparison",
+    "intrusion_cluster_profiles",
+    "session_kmeans_elbow",
+]

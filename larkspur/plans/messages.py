@@ -208,3 +208,19 @@ def tsv_corpus_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_delimited_headerless(spark, folder, TSV_SCHEMA.fieldNames(), sep="\t",
                                      schema=TSV_SCHEMA, multiline=True)
 
+
+# Report functions of this module, by name.
+REPORTS = [
+    "message_length_by_label",
+    "message_tokens",
+    "message_content_tokens",
+    "corpus_vocabulary",
+    "message_term_weights",
+    "message_feature_entries",
+    "tfidf_sparsity",
+    "top_terms_by_label",
+    "repeated_messages",
+    "train_test_assignment",
+    "spam_classifier",
+    "tsv_corpus_read",
+]

@@ -172,3 +172,15 @@ SELECT passenger_id, survived AS label,
                         lambda v: CASE WHEN v = embarked THEN 1.0 ELSE 0.0 END)) AS features
 FROM c
 """
+
+
+# Report functions of this module, by name.
+REPORTS = [
+    "ticket_number_cast",
+    "passenger_survival_rates",
+    "complete_passenger_rows",
+    "passenger_defaults_filled",
+    "passenger_category_codes",
+    "passenger_feature_rows",
+    "passenger_survival_classifier",
+]

@@ -352,3 +352,25 @@ SELECT user_session, min(user_id) AS user_id, CAST(count(*) AS BIGINT) AS event_
        coalesce(bool_or(event_type = 'purchase'), false) AS purchased
 FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session
 """
+
+
+# Report functions of this module, by name.
+REPORTS = [
+    "user_behaviour_features",
+    "brand_frequency_ranking",
+    "brands_ranked_after_top",
+    "user_event_type_counts",
+    "distinct_brands",
+    "distinct_value_counts",
+    "brand_event_rows",
+    "brand_reach",
+    "approx_brand_distinct_users",
+    "approx_category_price_quantiles",
+    "approx_top_products",
+    "approx_daily_sessions",
+    "event_sequences",
+    "sequence_shape",
+    "sequence_flatten",
+    "category_funnel",
+    "session_activity",
+]

@@ -234,3 +234,11 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS event_count,
        min(event_time) AS first_event_time, max(event_time) AS last_event_time
 FROM shop_events WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+
+# Report functions of this module, by name.
+REPORTS = [
+    "stream_hourly_event_counts",
+    "stream_dedup_events",
+    "stream_user_activity_upsert",
+]
