@@ -24,7 +24,7 @@ from larkspur.models.text import (
     vocabulary,
 )
 from larkspur.operators.split import split_label, train_test_split
-from larkspur.session import input_fingerprint, job_folder, table_path
+from larkspur.session import checkpoint_root, input_fingerprint, job_folder, table_path
 from larkspur.sources.csv import read_delimited_headerless, write_csv_headerless
 from larkspur.sources.ingest import valid_messages
 from larkspur.sources.tables import read_table
@@ -73,6 +73,16 @@ def _doc_count(spark: SparkSession, base_dir: str) -> int:
     return messages(spark, base_dir).where(F.col("text").isNotNull()).count()
 
 
+def _per_doc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(msg_id, term, term_count)`` of all messages, checkpointed.
+
+    Both the vocabulary and the weights are built from it; materialising it
+    once means the corpus is tokenised and shuffled by (message, term) once.
+    """
+    checkpoint_root(spark)
+    return term_counts(message_content_tokens(spark, base_dir), "msg_id").checkpoint(eager=True)
+
+
 def corpus_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every content term with corpus count, document count and idf."""
     content = message_content_tokens(spark, base_dir)
@@ -81,7 +91,7 @@ def corpus_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def message_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(msg_id, term, term_count, weight)`` for every term of every message."""
-    per_doc = term_counts(message_content_tokens(spark, base_dir), "msg_id")
+    per_doc = _per_doc(spark, base_dir)
     vocab = vocabulary(per_doc, _doc_count(spark, base_dir))
     return term_weights(per_doc, vocab, "msg_id")
 
@@ -95,7 +105,7 @@ def message_feature_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 def tfidf_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, width (vocabulary + 1), non-zero cells and share of zero cells."""
     rows = _doc_count(spark, base_dir)
-    per_doc = term_counts(message_content_tokens(spark, base_dir), "msg_id")
+    per_doc = _per_doc(spark, base_dir)
     vocab = vocabulary(per_doc, rows)
     width = vocab.count() + 1
     nonzeros = feature_entries(term_weights(per_doc, vocab, "msg_id"),
