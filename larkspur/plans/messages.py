@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.functions.columns import text_length
-from larkspur.functions.text import normalised_label
+from larkspur.functions.text import ENGLISH_STOP_WORDS, normalised_label
 from larkspur.models.text import (
     content_token_rows,
     feature_entries,
@@ -219,6 +219,57 @@ def tsv_corpus_read(spark: SparkSession, base_dir: str) -> DataFrame:
                                      schema=TSV_SCHEMA, multiline=True)
 
 
+
+_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+# Tokens as the tokenizer makes them: lower-case, split at each ASCII
+# whitespace character, trailing whitespace removed first.
+_TOKENS_SQL = r"""
+WITH docs AS (SELECT msg_id, text, lower(text) AS t FROM sms_messages WHERE text IS NOT NULL),
+arrays AS (
+  SELECT msg_id, CASE
+           WHEN t = '' THEN ['']
+           WHEN regexp_replace(t, '[ \t\n\x0B\f\r]+$', '') = '' THEN CAST([] AS VARCHAR[])
+           ELSE regexp_split_to_array(regexp_replace(t, '[ \t\n\x0B\f\r]+$', ''),
+                                      '[ \t\n\x0B\f\r]') END AS arr
+  FROM docs)
+SELECT msg_id, CAST(unnest(range(len(arr))) AS INTEGER) AS position, unnest(arr) AS token
+FROM arrays
+"""
+
+MESSAGE_TOKENS_SQL = _TOKENS_SQL
+
+MESSAGE_CONTENT_TOKENS_SQL = (
+    "SELECT * FROM (" + _TOKENS_SQL + ") WHERE lower(token) NOT IN (" + _STOP_LIST + ")")
+
+_PER_DOC_SQL = ("SELECT msg_id, token AS term, CAST(count(*) AS BIGINT) AS term_count FROM ("
+                + MESSAGE_CONTENT_TOKENS_SQL + ") GROUP BY msg_id, token")
+
+_N_DOCS_SQL = "(SELECT count(*) FROM sms_messages WHERE text IS NOT NULL)"
+
+CORPUS_VOCABULARY_SQL = (
+    "SELECT term, CAST(sum(term_count) AS BIGINT) AS term_count, "
+    "CAST(count(*) AS BIGINT) AS doc_count, "
+    "ln((" + _N_DOCS_SQL + " + 1.0) / (count(*) + 1.0)) AS idf FROM ("
+    + _PER_DOC_SQL + ") GROUP BY term")
+
+MESSAGE_TERM_WEIGHTS_SQL = (
+    "SELECT p.msg_id, p.term, p.term_count, p.term_count * v.idf AS weight FROM ("
+    + _PER_DOC_SQL + ") p JOIN (" + CORPUS_VOCABULARY_SQL + ") v USING (term)")
+
+MESSAGE_FEATURE_ENTRIES_SQL = (
+    "SELECT msg_id, term AS feature, weight AS value FROM (" + MESSAGE_TERM_WEIGHTS_SQL
+    + ") WHERE weight <> 0 UNION ALL "
+    "SELECT msg_id, '__length__' AS feature, CAST(length(text) AS DOUBLE) AS value "
+    "FROM sms_messages WHERE text IS NOT NULL AND length(text) > 0")
+
+TFIDF_SPARSITY_SQL = (
+    "SELECT CAST(r AS BIGINT) AS row_count, CAST(w AS BIGINT) AS width, "
+    "CAST(z AS BIGINT) AS nonzeros, 1 - z / (r * w) AS sparsity FROM ("
+    "SELECT " + _N_DOCS_SQL + " AS r, (SELECT count(*) + 1 FROM (" + CORPUS_VOCABULARY_SQL
+    + ")) AS w, (SELECT count(*) FROM (" + MESSAGE_FEATURE_ENTRIES_SQL + ")) AS z)")
+
+
 # Report functions of this module, by name.
 REPORTS = [
     "message_length_by_label",

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from larkspur.functions.text import english_stop_words
+from larkspur.functions.text import ENGLISH_STOP_WORDS, english_stop_words
 from larkspur.models.text import content_token_rows, token_rows
 from larkspur.plans import ads, messages
 from tests.conftest import duck
@@ -49,6 +49,7 @@ def test_stop_words_keep_positions_and_empty_tokens(spark):
     got = sorted((r.id, r.position, r.token) for r in content_token_rows(df, "id", "text").collect())
     assert got == [(1, 0, ""), (1, 2, "cat"), (1, 4, "you!")]
     assert len(english_stop_words()) == 181
+    assert english_stop_words() == ENGLISH_STOP_WORDS
 
 
 def _python_vocab(texts):
