@@ -203,6 +203,9 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/report")
 
 
+# Text standing for null in the written corpus, so empty texts stay empty.
+NULL_MARKER = "\\N"
+
 TSV_SCHEMA = T.StructType([T.StructField("label", T.StringType()),
                            T.StructField("text", T.StringType())])
 
@@ -212,11 +215,14 @@ def tsv_corpus_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Texts with tabs, quotes or line breaks are quoted by the writer; the
     reader parses quoted line breaks (``multiLine``), one file per task.
+    Nulls are written as ``\\N``, so empty texts come back empty (a text
+    that is literally ``\\N`` would come back null).
     """
     folder = f"{job_folder(spark, 'tsv_corpus_read', base_dir)}/tsv"
-    write_csv_headerless(messages(spark, base_dir).select("label", "text"), folder, sep="\t")
+    write_csv_headerless(messages(spark, base_dir).select("label", "text"), folder, sep="\t",
+                         null_marker=NULL_MARKER)
     return read_delimited_headerless(spark, folder, TSV_SCHEMA.fieldNames(), sep="\t",
-                                     schema=TSV_SCHEMA, multiline=True)
+                                     schema=TSV_SCHEMA, multiline=True, null_marker=NULL_MARKER)
 
 
 
@@ -270,6 +276,19 @@ TFIDF_SPARSITY_SQL = (
     + ")) AS w, (SELECT count(*) FROM (" + MESSAGE_FEATURE_ENTRIES_SQL + ")) AS z)")
 
 
+TOP_TERMS_BY_LABEL_SQL = (
+    "SELECT label, CAST(rank AS INTEGER) AS rank, term, total_weight, message_count FROM ("
+    "SELECT label, term, total_weight, message_count, row_number() OVER ("
+    "PARTITION BY label ORDER BY total_weight DESC, term) AS rank FROM ("
+    "SELECT lower(trim(m.label)) AS label, w.term, sum(w.weight) AS total_weight, "
+    "CAST(count(*) AS BIGINT) AS message_count FROM (" + MESSAGE_TERM_WEIGHTS_SQL + ") w "
+    "JOIN sms_messages m USING (msg_id) "
+    "WHERE lower(trim(m.label)) IN ('ham', 'spam') AND m.text IS NOT NULL AND w.term <> '' "
+    "GROUP BY 1, 2)) WHERE rank <= 10")
+
+TSV_CORPUS_READ_SQL = "SELECT label, text FROM sms_messages"
+
+
 # Report functions of this module, by name.
 REPORTS = [
     "message_length_by_label",
