@@ -59,11 +59,12 @@ def event_code(event_type: str | Column) -> Column:
 def decimal_number(text: str | Column) -> Column:
     """Parse trimmed text as a double when it is a plain decimal number, else null.
 
-    Accepts an optional sign, digits and an optional fraction; anything else
-    (prefixes, spaces inside, exponents) gives null rather than an error.
+    Accepts an optional sign, digits and an optional fraction (a point and
+    digits); anything else (prefixes, spaces inside, exponents) gives null
+    rather than an error.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    is_number = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    is_number = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
     return F.when(is_number, t.try_cast("double"))
 
 

@@ -37,7 +37,7 @@ def ticket_number_cast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TICKET_NUMBER_CAST_SQL = r"""
 SELECT passenger_id, ticket,
-       CASE WHEN regexp_matches(trim(ticket), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+       CASE WHEN regexp_matches(trim(ticket), '^[+-]?[0-9]+(\.[0-9]+)?$')
             THEN TRY_CAST(trim(ticket) AS DOUBLE) END AS ticket_number
 FROM passengers
 """
