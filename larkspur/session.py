@@ -16,6 +16,11 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Part of every job folder name.  Raise it whenever a job changes the layout
+# of what it writes, so a new layout never resumes state or reuses tables
+# written by an older one.
+LAYOUT_VERSION = "3"
+
 
 def build_session(master: str = "local[*]", app: str = "larkspur",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -45,22 +50,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  If
     neither is set and the session runs in local mode, a new folder is made and
-    registered; a cluster session without the setting is an error, because a
-    machine-local folder is not visible to the other executors.
+    registered as the context's checkpoint folder; a cluster session without
+    the setting is an error, because a machine-local folder is not visible to
+    the other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_CONF, None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {_CHECKPOINT_CONF} to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="larkspur-")
-    spark.conf.set(_CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="larkspur-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -70,7 +76,7 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     rerun overwrites its earlier output instead of adding to it.
     """
     key = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/larkspur/{job}/{key}"
+    return f"{checkpoint_root(spark)}/larkspur/v{LAYOUT_VERSION}/{job}/{key}"
 
 
 def table_path(base_dir: str, name: str) -> str:

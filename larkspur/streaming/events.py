@@ -7,7 +7,9 @@ resumes where it left off.  Sinks are exactly-once:
 * the file sink's commit log drops a re-run batch's duplicate files;
 * ``foreachBatch`` sinks write each micro-batch to a folder named by its
   batch id with ``overwrite``, so a batch replayed after a failure replaces
-  its own earlier output instead of adding to it.
+  its own earlier output instead of adding to it;
+* the per-user upsert rewrites only the hash buckets a batch touches and
+  marks each bucket with the last batch applied, so replays are skipped.
 
 Hour counts are additive and kept without state, so they accept rows of any
 lateness; de-duplication keeps seen rows for 3 days of event time.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.functions.columns import money_sum, utc_hour_start
-from larkspur.session import job_folder, table_path
+from larkspur.session import checkpoint_root, job_folder, table_path
 from larkspur.sources.tables import SHOP_EVENTS
 
 LATENESS = "3 days"
@@ -131,6 +133,7 @@ def stream_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
 ACTIVITY_SCHEMA = ("user_id bigint, event_count bigint, view_count bigint, cart_count bigint, "
                    "purchase_count bigint, total_price double, first_event_time timestamp, "
                    "last_event_time timestamp")
+ACTIVITY_TABLE_SCHEMA = ACTIVITY_SCHEMA + ", applied_batch bigint, bucket int"
 
 
 def batch_activity(events: DataFrame) -> DataFrame:
@@ -157,39 +160,58 @@ def upsert_activity(current: DataFrame, batch: DataFrame) -> DataFrame:
         F.max("last_event_time").alias("last_event_time"))
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
-    """Path of the newest committed table version older than batch ``before``."""
+BUCKETS = 64
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/versions")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if v < before:
-                versions.append(v)
-    return f"{folder}/versions/v={max(versions)}" if versions else None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def apply_activity_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
+                         buckets: int = BUCKETS) -> None:
+    """Upsert one batch of events into the per-user table at ``table``.
+
+    The table is partitioned by ``bucket`` (a hash of the user id) and every
+    row carries the id of the last batch applied to its bucket.  Only buckets
+    the batch touches are read, merged and rewritten (dynamic partition
+    overwrite), so a batch costs its own size, not the table's.  Buckets that
+    already carry this batch id are skipped, so replaying a batch after a
+    failure — even one that stopped half-way through its commit — applies it
+    exactly once.
+    """
+    incoming = batch_activity(batch).withColumn(
+        "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+    if _table_exists(spark, table):
+        current = spark.read.schema(ACTIVITY_TABLE_SCHEMA).parquet(table)
+        done = (current.groupBy("bucket").agg(F.max("applied_batch").alias("_b"))
+                .where(F.col("_b") >= F.lit(batch_id)).select("bucket"))
+        # At most ``buckets`` rows: the bucket lists are broadcast by bound.
+        todo = incoming.join(F.broadcast(done), "bucket", "left_anti")
+        touched = todo.select("bucket").distinct()
+        previous = current.join(F.broadcast(touched), "bucket", "left_semi") \
+            .drop("applied_batch")
+        merged = upsert_activity(previous.drop("bucket"), todo.drop("bucket")).withColumn(
+            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+    else:
+        merged = incoming
+    merged = merged.withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+    # Materialise the merge first: the write below replaces files it reads.
+    merged = merged.checkpoint(eager=True)
+    if merged.isEmpty():
+        return
+    (merged.repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
 
 def start_activity_upsert(spark: SparkSession, source: str, folder: str,
                           files_per_batch: int | None = None) -> StreamingQuery:
-    """Upsert each micro-batch into a per-user table kept as numbered versions.
+    """Upsert each micro-batch into the per-user table ``folder/table``."""
+    checkpoint_root(spark)
 
-    Batch ``n`` reads the newest version older than ``n``, merges the batch
-    into it and writes version ``n`` with ``overwrite``.  Replaying batch
-    ``n`` after a failure recomputes the same version from the same inputs,
-    so a replayed batch is applied exactly once.
-    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch_activity(batch)
-        previous = _latest_version(spark, folder, batch_id)
-        merged = upsert_activity(spark.read.schema(ACTIVITY_SCHEMA).parquet(previous), incoming) \
-            if previous else incoming
-        merged.write.mode("overwrite").parquet(f"{folder}/versions/v={batch_id}")
+        apply_activity_batch(spark, batch, batch_id, f"{folder}/table")
 
     return (event_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -197,11 +219,12 @@ def start_activity_upsert(spark: SparkSession, source: str, folder: str,
 
 
 def current_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest committed version of the per-user activity table."""
-    latest = _latest_version(spark, folder, 1 << 62)
-    if latest is None:
+    """The per-user activity table as it stands."""
+    table = f"{folder}/table"
+    if not _table_exists(spark, table):
         return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(latest)
+    return spark.read.schema(ACTIVITY_TABLE_SCHEMA).parquet(table) \
+        .select(*[f.split()[0] for f in ACTIVITY_SCHEMA.split(", ")])
 
 
 def stream_user_activity_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

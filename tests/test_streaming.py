@@ -94,9 +94,9 @@ def test_activity_upsert_survives_restart_and_replay(spark, sf_small):
     got = streams.current_activity(spark, folder)
     assert_same_rows(got, streams.STREAM_USER_ACTIVITY_UPSERT_SQL, sf_small)
     # Forget that the last batch was committed: the restart replays it.
-    versions = sorted(int(p.split("=")[1]) for p in glob.glob(os.path.join(folder, "versions", "v=*")))
     commits = os.path.join(folder, "checkpoint", "commits")
-    for name in (str(versions[-1]), f".{versions[-1]}.crc"):
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     streams.run_to_end(streams.start_activity_upsert(spark, source, folder, files_per_batch=2))
