@@ -225,7 +225,6 @@ def tsv_corpus_read(spark: SparkSession, base_dir: str) -> DataFrame:
                                      schema=TSV_SCHEMA, multiline=True, null_marker=NULL_MARKER)
 
 
-
 _STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
 
 # Tokens as the tokenizer makes them: lower-case, split at each ASCII

@@ -113,3 +113,15 @@ def test_ingest_rerun_adds_no_duplicates(spark, odd_dir):
     valid, bad = ingest.split_valid(raw, ingest.shop_event_rules())
     assert valid.count() + bad.count() == raw.count()
     assert valid.distinct().count() == first
+
+
+def test_sms_ingest_splits_every_row_once(spark, odd_dir):
+    clean = ingest.ingest_sms_messages(spark, odd_dir)
+    raw = read_table(spark, odd_dir, "sms_messages")
+    valid, bad = ingest.valid_messages(raw)
+    assert valid.count() + bad.count() == raw.count()
+    assert bad.where("reason IS NULL").count() == 0
+    assert clean.count() == valid.select("msg_id", "label", "text").distinct().count()
+    assert set(r.label for r in clean.select("label").distinct().collect()) <= {"ham", "spam"}
+    again = ingest.ingest_sms_messages(spark, odd_dir)
+    assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
