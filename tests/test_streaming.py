@@ -123,5 +123,6 @@ def test_sms_ingest_splits_every_row_once(spark, odd_dir):
     assert bad.where("reason IS NULL").count() == 0
     assert clean.count() == valid.select("msg_id", "label", "text").distinct().count()
     assert set(r.label for r in clean.select("label").distinct().collect()) <= {"ham", "spam"}
+    first = sorted(tuple(r) for r in clean.collect())
     again = ingest.ingest_sms_messages(spark, odd_dir)
-    assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
+    assert sorted(tuple(r) for r in again.collect()) == first
