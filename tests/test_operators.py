@@ -101,3 +101,23 @@ def test_metrics_cover_three_classes_and_empty_cells(spark):
     assert dist[("actual", 2)] == 2 and dist[("predicted", 2)] == 3
     empty = df.where("y > 5")
     assert math.isnan(accuracy(empty, "y", "p").first().accuracy or float("nan"))
+
+
+def test_sequences_with_a_user_holding_a_third_of_rows(spark):
+    from larkspur.operators.sequences import pack_sequences
+
+    # Made-up events: user 7 holds a third of all rows; the rest are spread out.
+    rows = []
+    for i in range(3000):
+        user = 7 if i % 3 == 0 else 100 + i % 41
+        rows.append((user, i // 3 % 50, float(i % 13), i % 5))
+    df = spark.createDataFrame(rows, "u long, t long, price double, code int").repartition(9)
+    packed = pack_sequences(df, "u", order=[F.col("t"), F.col("code"), F.col("price")],
+                            step=[F.col("price"), F.col("code")], steps=8)
+    got = {(r.u, r.block): [tuple(s) for s in r.steps] for r in packed.collect()}
+    expected = {}
+    for user in {r[0] for r in rows}:
+        ordered = sorted((t, code, price) for u, t, price, code in rows if u == user)
+        for pos, (t, code, price) in enumerate(ordered):
+            expected.setdefault((user, pos // 8), []).append((price, float(code)))
+    assert got == expected
