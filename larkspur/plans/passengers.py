@@ -126,11 +126,16 @@ def passenger_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.array(*order).alias("features"))
 
 
-def passenger_survival_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Confusion matrix and class totals of a logistic survival model (70/30 split)."""
+def passenger_survival_classifier(spark: SparkSession, base_dir: str, seed: int = 42,
+                                  codes_on_all_rows: bool = False) -> DataFrame:
+    """Confusion matrix and class totals of a logistic survival model (70/30 split).
+
+    Codes come from the training rows; ``codes_on_all_rows`` codes from every
+    complete row instead.
+    """
     rows = complete_passenger_rows(spark, base_dir)
     train, test = train_test_split(rows, "passenger_id", seed, 0.3)
-    levels = collect_levels(category_codes(train, CATEGORIES))
+    levels = collect_levels(category_codes(rows if codes_on_all_rows else train, CATEGORIES))
     train_design, order = _design(train, levels)
     test_design, _ = _design(test, levels)
     model = fit_logistic(assemble(train_design.withColumn("label", F.col("survived").cast("double")),
