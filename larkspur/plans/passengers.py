@@ -143,7 +143,7 @@ def passenger_survival_classifier(spark: SparkSession, base_dir: str, seed: int
     scored = positive_probability(model.transform(assemble(test_design, order)))
     scored = scored.withColumn("predicted", predicted_class())
     cells = confusion_cells(scored, "survived", "predicted")
-    out = f"{job_folder(spark, 'passenger_survival_classifier', base_dir, str(seed))}/confusion"
+    out = f"{job_folder(spark, 'passenger_survival_classifier', base_dir, str(seed), str(codes_on_all_rows))}/confusion"
     actual_total = F.sum("row_count").over(_by("actual"))
     predicted_total = F.sum("row_count").over(_by("predicted"))
     cells.select("actual", "predicted", "row_count",
