@@ -161,3 +161,25 @@ def test_builtin_tokens_equal_mllib_tokenizer(spark, sf_small, odd_dir):
         docs = messages.messages(spark, base).where("text IS NOT NULL")
         both = tokenize(docs, "text", "mllib").withColumn("builtin", token_array("text"))
         assert both.where("NOT (mllib <=> builtin)").count() == 0
+
+
+def test_stream_scoring_matches_classifier(spark, sf_small):
+    from larkspur.streaming import scoring
+
+    messages.spam_classifier(spark, sf_small)
+    scores = scoring.stream_spam_scoring(spark, sf_small)
+    rows = scores.collect()
+    with_text = messages.messages(spark, sf_small).where("text IS NOT NULL")
+    assert len(rows) == with_text.count() == len({r.msg_id for r in rows})
+    assert all(0.0 <= r.spam_probability <= 1.0 for r in rows)
+    assert all((r.prediction == "spam") == (r.spam_probability > 0.5) for r in rows)
+    folder = messages.classifier_folder(spark, sf_small)
+    held = {r.msg_id: r.predicted_spam
+            for r in spark.read.parquet(f"{folder}/test_predictions").collect()}
+    by_id = {r.msg_id: r.prediction == "spam" for r in rows}
+    assert held and all(by_id[k] == v for k, v in held.items())
+    texts = dict(with_text.select("msg_id", "text").collect())
+    by_text = {}
+    for r in rows:
+        by_text.setdefault(texts[r.msg_id], set()).add(r.spam_probability)
+    assert all(len(v) == 1 for v in by_text.values())
