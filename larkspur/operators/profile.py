@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.functions.columns import exact_mean
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Names of numeric columns in schema order, minus ``exclude``."""
@@ -15,18 +17,22 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_columns(df: DataFrame, columns: Sequence[str],
+                     exact_means: bool = False) -> DataFrame:
     """Count, mean, sample stddev, min and max of each column as typed rows.
 
     One aggregation computes every statistic of every column in a single scan
     (partial aggregates per partition, one small final merge); the one-row
     result is then unpivoted to one row per column.  Nulls and NaN-free
     doubles follow SQL aggregate rules; integer columns are reported as doubles.
+    ``exact_means`` computes means from exact decimal sums, for measurements
+    recorded with a few decimals, so they do not depend on partitioning.
     """
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
+        mean = exact_mean(v) if exact_means else F.avg(v)
+        aggs += [F.count(v).alias(f"n{i}"), mean.alias(f"m{i}"),
                  F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
                  F.max(v).alias(f"hi{i}")]
     one_row = df.agg(*aggs)

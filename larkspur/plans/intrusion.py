@@ -29,12 +29,13 @@ def net_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of each numeric session column."""
-    return describe_columns(net_sessions(spark, base_dir), MEASURES)
+    return describe_columns(net_sessions(spark, base_dir), MEASURES, exact_means=True)
 
 
 SESSION_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{m}' AS column_name, CAST(count({m}) AS BIGINT) AS value_count,
-       avg(CAST({m} AS DOUBLE)) AS mean, stddev_samp(CAST({m} AS DOUBLE)) AS stddev,
+       CAST(sum(CAST({m} AS DECIMAL(26,8))) AS DOUBLE) / count({m}) AS mean,
+       stddev_samp(CAST({m} AS DOUBLE)) AS stddev,
        CAST(min({m}) AS DOUBLE) AS min_value, CAST(max({m}) AS DOUBLE) AS max_value
 FROM net_sessions""" for m in MEASURES)
 
