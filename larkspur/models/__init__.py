@@ -1,0 +1 @@
+"""MLlib-backed model fits and their reports as DataFrames."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the event log and the message corpus."""
