@@ -27,8 +27,8 @@ def build_session(master: str = "local[*]", app: str = "larkspur",
     """Return a session with the settings the jobs are tuned for.
 
     AQE coalesces small shuffles and splits skewed join partitions at run
-    time; the session time zone is pinned to UTC so day and hour buckets do
-    not depend on the machine.
+    time; the session time zone is pinned to UTC; streaming state is kept in
+    RocksDB.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -39,6 +39,11 @@ def build_session(master: str = "local[*]", app: str = "larkspur",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (three days of seen events for de-duplication) lives
+        # in RocksDB off the JVM heap and is checkpointed as changelogs.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
