@@ -24,7 +24,7 @@ from larkspur.models.text import (
     vocabulary,
 )
 from larkspur.operators.split import split_label, train_test_split
-from larkspur.session import checkpoint_root, input_fingerprint, job_folder, table_path
+from larkspur.session import input_fingerprint, job_folder, materialized, table_path
 from larkspur.sources.csv import read_delimited_headerless, write_csv_headerless
 from larkspur.sources.ingest import valid_messages
 from larkspur.sources.tables import read_table
@@ -74,19 +74,21 @@ def _doc_count(spark: SparkSession, base_dir: str) -> int:
 
 
 def _per_doc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(msg_id, term, term_count)`` of all messages, checkpointed.
+    """``(msg_id, term, term_count)`` of all messages, written once per corpus version.
 
-    Both the vocabulary and the weights are built from it; materialising it
-    once means the corpus is tokenised and shuffled by (message, term) once.
+    The vocabulary, the weights, the feature entries and the top terms are
+    all built from it; writing it once means the corpus is tokenised and
+    shuffled by (message, term) once for all of them.
     """
-    checkpoint_root(spark)
-    return term_counts(message_content_tokens(spark, base_dir), "msg_id").checkpoint(eager=True)
+    source = input_fingerprint(spark, table_path(base_dir, "sms_messages"))
+    folder = f"{job_folder(spark, 'message_term_counts', source)}/counts"
+    return materialized(
+        spark, folder, lambda: term_counts(message_content_tokens(spark, base_dir), "msg_id"))
 
 
 def corpus_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every content term with corpus count, document count and idf."""
-    content = message_content_tokens(spark, base_dir)
-    return vocabulary(term_counts(content, "msg_id"), _doc_count(spark, base_dir))
+    return vocabulary(_per_doc(spark, base_dir), _doc_count(spark, base_dir))
 
 
 def message_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:

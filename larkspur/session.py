@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -112,3 +112,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def materialized(spark: SparkSession, folder: str, build) -> DataFrame:
+    """The table at ``folder``, writing ``build()`` there first if it is not complete.
+
+    For intermediate tables several reports share (keyed by their input's
+    fingerprint in ``folder``): the first report writes it, later ones read
+    it, and a rerun after a failed write rebuilds it.
+    """
+    if not is_complete(spark, folder):
+        build().write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
