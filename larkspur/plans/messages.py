@@ -59,6 +59,42 @@ GROUP BY 1
 """
 
 
+# Lower bounds (characters) of the length bands in spam_rate_by_length_band.
+LENGTH_BANDS = [0, 50, 100, 150, 200]
+
+
+def spam_rate_by_length_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages, spam messages and spam share per character-length band.
+
+    Bands start at 0, 50, 100, 150 and 200 characters; the last is open.
+    It shows how much the length feature of the spam model carries.
+    """
+    corpus = valid_corpus(spark, base_dir)
+    n = text_length("text")
+    band = F.lit(LENGTH_BANDS[-1])
+    for lo in reversed(LENGTH_BANDS[:-1]):
+        nxt = LENGTH_BANDS[LENGTH_BANDS.index(lo) + 1]
+        band = F.when(n < F.lit(nxt), F.lit(lo)).otherwise(band)
+    counts = corpus.groupBy(band.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("message_count"),
+        F.count_if(F.col("label") == "spam").alias("spam_count"))
+    return counts.withColumn("spam_rate", F.col("spam_count") / F.col("message_count"))
+
+
+SPAM_RATE_BY_LENGTH_BAND_SQL = """
+SELECT band_start, CAST(count(*) AS BIGINT) AS message_count,
+       CAST(count(*) FILTER (WHERE label = 'spam') AS BIGINT) AS spam_count,
+       count(*) FILTER (WHERE label = 'spam') / count(*) AS spam_rate
+FROM (SELECT lower(trim(label)) AS label,
+             CASE WHEN length(text) < 50 THEN 0 WHEN length(text) < 100 THEN 50
+                  WHEN length(text) < 150 THEN 100 WHEN length(text) < 200 THEN 150
+                  ELSE 200 END AS band_start
+      FROM sms_messages
+      WHERE lower(trim(label)) IN ('ham', 'spam') AND text IS NOT NULL)
+GROUP BY band_start
+"""
+
+
 def message_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(msg_id, position, token)``: lower-case whitespace tokens of every text."""
     return token_rows(messages(spark, base_dir), "msg_id", "text")
@@ -293,6 +329,7 @@ TSV_CORPUS_READ_SQL = "SELECT label, text FROM sms_messages"
 # Report functions of this module, by name.
 REPORTS = [
     "message_length_by_label",
+    "spam_rate_by_length_band",
     "message_tokens",
     "message_content_tokens",
     "corpus_vocabulary",
