@@ -36,6 +36,9 @@ def build_session(master: str = "local[*]", app: str = "larkspur",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Scan splits and post-shuffle partitions of a few hundred MB each.
+        .config("spark.sql.files.maxPartitionBytes", "256m")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
