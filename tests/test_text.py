@@ -183,3 +183,24 @@ def test_stream_scoring_matches_classifier(spark, sf_small):
     for r in rows:
         by_text.setdefault(texts[r.msg_id], set()).add(r.spam_probability)
     assert all(len(v) == 1 for v in by_text.values())
+
+
+_ALPHABET = "aB zZ\t\n\x0b\x0c\r.!é1Ü"
+
+
+def test_tokenizers_agree_on_random_texts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from larkspur.functions.text import token_array, tokenize
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=_ALPHABET, max_size=12), min_size=1, max_size=60))
+    def check(texts):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+        both = tokenize(df, "text", "mllib").withColumn("builtin", token_array("text"))
+        for r in both.collect():
+            expected = split_like_tokenizer(texts[r.id])
+            assert list(r.mllib) == expected and list(r.builtin) == expected, repr(texts[r.id])
+
+    check()
