@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import text_length
+from larkspur.models.classification import binary_outcomes
 from larkspur.models.text import fit_text_classifier, score_texts
 from larkspur.operators.split import train_test_split
 from larkspur.session import job_folder
@@ -47,16 +48,7 @@ def ad_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("ad_id", "label", (F.col("probability") > F.lit(0.5)).alias("predicted_accept"))
     scored.write.mode("overwrite").parquet(f"{folder}/test_predictions")
     preds = spark.read.parquet(f"{folder}/test_predictions")
-    pos = F.col("label") == 1
-    said = F.col("predicted_accept")
-    report = preds.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(pos & said).alias("true_pos"),
-        F.count_if(~pos & said).alias("false_pos"),
-        F.count_if(pos & ~said).alias("false_neg"),
-        F.count_if(~pos & ~said).alias("true_neg")) \
-        .withColumn("accuracy", F.try_divide(F.col("true_pos") + F.col("true_neg"),
-                                             F.col("test_rows").cast("double")))
+    report = binary_outcomes(preds, F.col("label") == 1, F.col("predicted_accept"))
     report.write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from larkspur.functions.columns import text_length
 from larkspur.functions.text import ENGLISH_STOP_WORDS, normalised_label
+from larkspur.models.classification import binary_outcomes
 from larkspur.models.text import (
     content_token_rows,
     feature_entries,
@@ -227,16 +228,8 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     scored.select("msg_id", "label", "probability", "predicted_spam") \
         .write.mode("overwrite").parquet(f"{folder}/test_predictions")
     preds = spark.read.parquet(f"{folder}/test_predictions")
-    spam = F.col("label") == F.lit("spam")
-    said_spam = F.col("predicted_spam")
-    report = preds.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(spam & said_spam).alias("true_spam"),
-        F.count_if(~spam & said_spam).alias("false_spam"),
-        F.count_if(spam & ~said_spam).alias("missed_spam"),
-        F.count_if(~spam & ~said_spam).alias("true_ham")) \
-        .withColumn("accuracy", F.try_divide(F.col("true_spam") + F.col("true_ham"),
-                                             F.col("test_rows").cast("double")))
+    report = binary_outcomes(preds, F.col("label") == F.lit("spam"), F.col("predicted_spam"),
+                             ("true_spam", "false_spam", "missed_spam", "true_ham"))
     report.write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
