@@ -12,7 +12,7 @@ resumes where it left off.  Sinks are exactly-once:
   marks each bucket with the last batch applied, so replays are skipped.
 
 Hour counts are additive and kept without state, so they accept rows of any
-lateness; de-duplication keeps seen rows for 3 days of event time.
+lateness; de-duplication keeps seen rows for 3 days after they arrive.
 
 ``run_to_end`` processes everything available and stops (``availableNow``),
 which is how the batch reports call these jobs; in production the same
@@ -109,8 +109,16 @@ def stream_hourly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_stream(events: DataFrame) -> DataFrame:
-    """Events with exact repeats removed; seen rows are kept 3 days of event time."""
-    return events.withWatermark("event_time", LATENESS).dropDuplicates(EVENT_COLUMNS)
+    """Events with exact repeats removed (all nine columns, null equal to null).
+
+    Each distinct row is remembered for 3 days after it first arrives: the
+    watermark runs on arrival time, not event time, so a row is never
+    dropped for being old in event time, however late it comes, while the
+    state still holds only the last 3 days of arrivals.
+    """
+    arrived = events.withColumn("_arrival", F.current_timestamp())
+    return (arrived.withWatermark("_arrival", LATENESS)
+            .dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("_arrival"))
 
 
 def start_dedup(spark: SparkSession, source: str, folder: str,

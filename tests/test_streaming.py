@@ -4,8 +4,7 @@ The event log is split, in arrival order, into files.  Each job first runs
 over a source folder holding only the first files, stops, then restarts from
 its checkpoint after the rest have arrived (they include late rows).  The
 regular table keeps the log's promise that rows are at most three days late;
-the odd table is shuffled and is only streamed as a single batch by the
-SQL checks.
+the odd table is shuffled, and the jobs must lose nothing on it either.
 """
 
 from __future__ import annotations
@@ -84,6 +83,18 @@ def test_dedup_survives_restart(spark, sf_small):
     assert_same_rows(got.select(*streams.EVENT_COLUMNS), streams.STREAM_DEDUP_EVENTS_SQL, sf_small)
 
 
+def test_dedup_keeps_rows_of_any_lateness(spark, odd_dir):
+    # The odd table is shuffled: rows and their repeats arrive weeks apart in event time.
+    scratch, source, first, second = _staged_source(odd_dir)
+    folder = os.path.join(scratch, "job")
+    _copy(first, source, "a")
+    streams.run_to_end(streams.start_dedup(spark, source, folder, files_per_batch=1))
+    _copy(second, source, "b")
+    streams.run_to_end(streams.start_dedup(spark, source, folder, files_per_batch=1))
+    got = spark.read.parquet(os.path.join(folder, "events"))
+    assert_same_rows(got.select(*streams.EVENT_COLUMNS), streams.STREAM_DEDUP_EVENTS_SQL, odd_dir)
+
+
 def test_activity_upsert_survives_restart_and_replay(spark, sf_small):
     scratch, source, first, second = _staged_source(sf_small)
     folder = os.path.join(scratch, "job")
