@@ -39,6 +39,8 @@ REPORTS = [
     passengers.passenger_feature_rows, survey.survey_category_codes,
     survey.survey_outcome_rates, ingest.ingest_shop_events, ingest.ingest_sms_messages,
     streams.stream_hourly_event_counts, streams.stream_user_activity_upsert,
+    messages.spam_rate_by_length_band, regressions.crew_fitted_values,
+    survey.survey_glm_probabilities,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
