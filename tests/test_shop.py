@@ -84,3 +84,14 @@ def test_daily_sessions(spark, sf_small):
     for day, n, sessions in exact:
         assert got[day][0] == n
         assert abs(got[day][1] - sessions) <= 0.15 * sessions
+
+
+def test_brand_event_rows_for_a_given_brand(spark, odd_dir):
+    con = duck(odd_dir)
+    brand, n = con.execute(
+        "SELECT brand, count(*) FROM shop_events WHERE brand IS NOT NULL "
+        "GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 1 OFFSET 3").fetchall()[0]
+    rows = shop.brand_event_rows(spark, odd_dir, brand=brand)
+    assert rows.count() == n
+    assert rows.where(F.col("brand") != brand).count() == 0
+    assert shop.brand_event_rows(spark, odd_dir, brand=brand.upper() + "?").count() == 0
