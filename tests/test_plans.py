@@ -40,7 +40,7 @@ REPORTS = [
     survey.survey_outcome_rates, ingest.ingest_shop_events, ingest.ingest_sms_messages,
     streams.stream_hourly_event_counts, streams.stream_user_activity_upsert,
     messages.spam_rate_by_length_band, regressions.crew_fitted_values,
-    survey.survey_glm_probabilities,
+    survey.survey_glm_probabilities, segments.user_segment_distances,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
