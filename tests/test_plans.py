@@ -41,6 +41,7 @@ REPORTS = [
     streams.stream_hourly_event_counts, streams.stream_user_activity_upsert,
     messages.spam_rate_by_length_band, regressions.crew_fitted_values,
     survey.survey_glm_probabilities, segments.user_segment_distances,
+    segments.user_segment_holdout_scores,
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
