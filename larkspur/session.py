@@ -8,9 +8,11 @@ Only a local-mode session without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,3 +129,35 @@ def materialized(spark: SparkSession, folder: str, build) -> DataFrame:
     if not is_complete(spark, folder):
         build().write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    except Exception:
+        # The session has already ended; its shared folder is left to the cluster's clean-up.
+        return
+
+
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A new, unused path in the shared folder for one run of ``job``.
+
+    Results are lazy and may read it until the program ends, so it is removed
+    when the Python process exits.
+    """
+    folder = f"{checkpoint_root(spark)}/larkspur/scratch/{job}-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, folder)
+    return folder
+
+
+def written(spark: SparkSession, df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` to a new scratch folder and read it back.
+
+    This cuts the lineage at a table on shared storage: a lost executor costs
+    a re-read, not a recomputation, and several consumers share one run.
+    """
+    folder = scratch_folder(spark, job)
+    df.write.option("compression", compression).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
