@@ -112,11 +112,15 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on whatever store its scheme names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a table whose write committed (``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+    return folder_exists(spark, f"{folder}/_SUCCESS")
 
 
 def materialized(spark: SparkSession, folder: str, build) -> DataFrame:
