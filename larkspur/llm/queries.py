@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import packing, token_counts, token_ids
+from larkspur.llm import dedup, licences, packing, secrets, token_counts, token_ids
 from larkspur.llm.encoding import TokenizerFile
 from larkspur.session import table_path
 
@@ -44,3 +44,26 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, from the digest cache."""
     return token_counts.count_tokens(_table(spark, base_dir, "documents"), _tokenizer())
+
+
+def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the equal document to keep instead of it."""
+    return dedup.find_copies(_table(spark, base_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    found = secrets.find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+
+    def count(kind: str) -> Column:
+        number = secrets.KINDS.index(kind)
+        return F.size(F.filter("secrets", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("secrets")).alias("spans"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every document states, with the sentences that show it."""
+    return licences.find_licences(_table(spark, base_dir, "documents"))
