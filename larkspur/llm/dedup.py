@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from larkspur.session import folder_exists, scratch_folder, written
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keyed state on disk.  Without file pre-allocation, a small partition of it takes little room.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -67,15 +71,17 @@ def update_state(spark: SparkSession, arrivals: DataFrame, state_dir: str) -> Da
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         stream = (kept.writeStream.outputMode("update").foreachBatch(store)
                   .option("checkpointLocation", f"{state_dir}/checkpoint")
                   .trigger(availableNow=True).start())
         stream.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if not folder_exists(spark, changes):
         return spark.createDataFrame([], "digest string, keep_id long, keep_file string, group_size long")
     latest = F.max_by(F.struct("best", "group_size"), "batch").alias("now")

@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import dedup, licences, packing, secrets, token_counts, token_ids
+from larkspur.llm import (
+    dedup,
+    licences,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    token_ids,
+)
 from larkspur.llm.encoding import TokenizerFile
 from larkspur.session import table_path
 
@@ -67,3 +77,23 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that every document states, with the sentences that show it."""
     return licences.find_licences(_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles are 90 % similar or more."""
+    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), words=3, percent=90)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's chance of good quality, learned without the held-out third of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _table(spark, base_dir, "documents")
+    network = quality.train(docs, _table(spark, base_dir, "labels").filter(~held_out))
+    return quality.score_documents(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = _table(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
