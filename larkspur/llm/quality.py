@@ -153,3 +153,13 @@ def score_documents(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id
             yield pa.record_batch({"doc_id": batch.column(0), "score": network.score(texts)})
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, network: ByteNetwork, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = ((t.as_py() or "").encode("utf-8") for t in batch.column(text_col))
+            yield batch.filter(pa.array(network.score(texts) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
