@@ -22,7 +22,7 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # no byte-level token reaches across such a place.
 WORD_CUT = re.compile(r" (?=\S)")
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 LONGEST_CACHED = 64
 
 
@@ -114,6 +114,12 @@ class TextEncoder:
         head = array("I", self.words.encode(first)).tobytes() if first else b""
         return head + b"".join(map(self.words.__getitem__, rest))
 
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a single word, which is not kept."""
+        if self.words is None or word in self.added:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return array("I", self.words.encode(word)).tobytes()
+
     def pieces(self) -> dict[int, bytes]:
         """The bytes that each id of a byte-level vocabulary decodes to."""
         symbols = byte_symbols()

@@ -31,7 +31,7 @@ from larkspur.session import written
 
 # Sets that meet in one tree, and segment keys that a task holds at a time.
 GROUP_SIZE = 2_000
-KEYS_AT_ONCE = 2_000_000
+KEYS_AT_ONCE = 500_000
 # Sizes are classed in steps of this ratio; linked sets always share a class.
 CLASS_RATIO = 1.3
 

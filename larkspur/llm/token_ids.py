@@ -9,7 +9,6 @@ documents.  Texts themselves are never shuffled, only positions.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from array import array
 from collections.abc import Iterator
@@ -24,6 +23,9 @@ from larkspur.llm.encoding import TokenizerFile
 
 # Characters of text in one block, which a task holds at a time.
 BLOCK_CHARS = 32_000_000
+DOCS_ON_SHEET = 500
+# Words whose ids a task holds before it sends them back.
+WORDS_AT_ONCE = 500_000
 
 # Each word keeps the space before it.  See encoding.WORD_CUT.
 _WORDS = re.compile(r"(?= \S)")
@@ -37,85 +39,134 @@ class _Positions(dict):
         return n
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], special: re.Pattern | None):
-    """(block key, document ids, their positions, distinct words) for each block.
-
-    The key holds a digest of the block's words: were the input read in
-    another order the second time, keys would not match and the join of
-    documents with ids would fail instead of mixing words up.
-    """
-    number, chars = TaskContext.get().partitionId() << 20, 0
-    docs: list[int | None] = []
-    codes: list[bytes] = []
-    words = _Positions()
+def take_runs(flat: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Join the runs of ``flat`` numbered ``at``; run i is flat[ends[i]:ends[i + 1]]."""
+    n = ends[at + 1] - ends[at]
+    total = np.cumsum(n)
+    return flat[np.repeat(ends[at] - total + n, n) + np.arange(total[-1] if len(at) else 0)]
 
-    def block():
-        listed = list(words)
-        mark = hashlib.blake2b("\n".join(listed).encode("utf-8"), digest_size=12).hexdigest()
-        return f"{number}-{mark}", docs, codes, listed
 
+def _blocks(batches: Iterator[pa.RecordBatch], special: re.Pattern | None):
+    """(block, [(document id, its positions), ...], distinct words) for each block of documents."""
+    block, chars = TaskContext.get().partitionId() << 10, 0
+    docs: list[tuple[int | None, array]] = []
+    words = _Positions()
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
-            parts = special.split(text) if special else [text]
-            found = array("I")
-            for k, part in enumerate(parts):  # every second part is a special string
+            found = array("i")
+            # Every second part is a special string.
+            for k, part in enumerate(special.split(text) if special else [text]):
                 found.extend(map(words.__getitem__, [part] if k % 2 else _WORDS.split(part)))
-            docs.append(doc)
-            codes.append(found.tobytes())
+            docs.append((doc, found))
             chars += len(text)
             if chars >= BLOCK_CHARS:
-                yield block()
-                number, chars, docs, codes, words = number + 1, 0, [], [], _Positions()
+                yield block, docs, words
+                block, chars, docs, words = block + 1, 0, [], _Positions()
     if docs:
-        yield block()
+        yield block, docs, words
+
+
+_SHEETS = "block long, n_words long, docs array<long>, sizes array<int>, n_codes long, codes binary"
 
 
 def _documents(batches, special) -> Iterator[pa.RecordBatch]:
-    for key, docs, codes, _ in _blocks(batches, special):
-        for a in range(0, len(docs), 1000):
-            part = docs[a:a + 1000]
-            yield pa.record_batch({"block": pa.array([key] * len(part)), "doc_id": pa.array(part, pa.int64()),
-                                   "codes": pa.array(codes[a:a + 1000], pa.binary())})
+    """Sheets of documents, their positions compressed byte by byte (all low bytes first)."""
+    for block, docs, words in _blocks(batches, special):
+        for a in range(0, len(docs), DOCS_ON_SHEET):
+            ids, codes = zip(*docs[a:a + DOCS_ON_SHEET])
+            joined = np.concatenate([np.frombuffer(c, np.int32) for c in codes])
+            yield pa.record_batch({
+                "block": [block], "n_words": [len(words)], "docs": pa.array([ids], pa.list_(pa.int64())),
+                "sizes": pa.array([list(map(len, codes))], pa.list_(pa.int32())),
+                "n_codes": [len(joined)], "codes": [_squeezed(joined)]})
 
 
 def _word_lists(batches, special) -> Iterator[pa.RecordBatch]:
-    for key, _, _, words in _blocks(batches, special):
-        for a in range(0, len(words), 10_000):
-            part = words[a:a + 10_000]
-            yield pa.record_batch({"word": pa.array(part), "block": pa.array([key] * len(part)),
-                                   "code": pa.array(range(a, a + len(part)), pa.int32())})
+    """Each block's distinct words; ``place`` holds the block above the position."""
+    for block, _, words in _blocks(batches, special):
+        listed = list(words)
+        for a in range(0, len(listed), 10_000):
+            part = listed[a:a + 10_000]
+            yield pa.record_batch({"word": part, "place": (block << 32) + np.arange(a, a + len(part))})
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """32-bit integers, compressed with all low bytes first."""
+    return pa.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
+_RETURNS = "block long, n_words long, n_ids long, codes binary, sizes binary, ids binary"
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by word, so equal words follow each other and are encoded once."""
-    encode, last, ids = tokenizer.encoder().encode, None, b""
+    """Rows come sorted by word, so equal words follow each other and are encoded once.
+
+    The ids for each block leave together, ordered by their positions there.
+    """
+    encode, last, ids = tokenizer.encoder().encode_word, None, b""
+    places: list[np.ndarray] = []
+    found: list[bytes] = []
+
+    def returns() -> Iterator[pa.RecordBatch]:
+        place = np.concatenate(places)
+        order = np.argsort(place, kind="stable")
+        place, block = place[order], place[order] >> 32
+        first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(block)]):
+            own = [found[i] for i in order[a:b].tolist()]
+            flat = np.frombuffer(b"".join(own), "<i4")
+            sizes = np.fromiter(map(len, own), np.int32, len(own)) // 4
+            yield pa.record_batch({
+                "block": [int(block[a])], "n_words": [b - a], "n_ids": [len(flat)],
+                "codes": [_squeezed(np.diff(place[a:b] & 0xFFFFFFFF, prepend=0))],
+                "sizes": [_squeezed(sizes)], "ids": [_squeezed(flat)]})
+
     for batch in batches:
-        out = []
         for word in batch.column(0).to_pylist():
             if word != last:
                 last, ids = word, encode(word)
-            out.append(ids)
-        yield pa.record_batch({"block": batch.column(1), "code": batch.column(2),
-                               "ids": pa.array(out, pa.binary())})
-
-
-def _join_by_position(documents: pa.Table, words: pa.Table) -> pa.Table:
+            found.append(ids)
+        places.append(batch.column(1).to_numpy())
+        if len(found) >= WORDS_AT_ONCE:
+            yield from returns()
+            places, found = [], []
+    if found:
+        yield from returns()
+
+
+def _block_ids(returned: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a block's words in order of position, and where each word's ids end."""
+    rows = returned.to_pylist()
+    if sum(r["n_words"] for r in rows) != n_words:
+        raise ValueError("the documents changed while they were read")
+    codes = np.concatenate([np.cumsum(_restored(r["codes"], r["n_words"])) for r in rows])
+    sizes = np.concatenate([_restored(r["sizes"], r["n_words"]) for r in rows])
+    flat = np.concatenate([_restored(r["ids"], r["n_ids"]) for r in rows])
+    order = np.argsort(codes)
+    flat = take_runs(flat, np.cumsum(np.concatenate([[0], sizes])), order)
+    return flat, np.cumsum(np.concatenate([[0], sizes[order]]))
+
+
+def _join_by_position(sheets: pa.Table, words: pa.Table) -> pa.Table:
     """Replace each position by the ids of the word there."""
-    ids = words.sort_by("code")["ids"].to_pylist()
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    starts = np.cumsum(lengths) - lengths
-    flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-    rows = []
-    for codes in documents["codes"]:
-        at = np.frombuffer(codes.as_py(), np.uint32)
-        n = lengths[at]
-        ends = np.cumsum(n)
-        rows.append(flat[np.repeat(starts[at] - ends + n, n) + np.arange(ends[-1] if len(at) else 0)])
-    sizes = np.cumsum([0, *map(len, rows)])
-    values = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int32))
-    return pa.table({"doc_id": documents["doc_id"].combine_chunks(),
-                     "ids": pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), values)})
+    flat, ends = _block_ids(words, sheets["n_words"][0].as_py())
+    docs, lengths, out = [], [], []
+    for sheet in sheets.to_pylist():
+        at = _restored(sheet["codes"], sheet["n_codes"])
+        out.append(take_runs(flat, ends, at))
+        before = np.cumsum(np.concatenate([[0], ends[at + 1] - ends[at]]))
+        edges = np.cumsum([0, *sheet["sizes"]])
+        lengths.append(np.diff(before[edges]))
+        docs += sheet["docs"]
+    starts = np.cumsum(np.concatenate([[0], *lengths]))
+    return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.ListArray.from_arrays(
+        pa.array(starts, pa.int32()), pa.array(np.concatenate(out)))})
 
 
 def encode_corpus(docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_id",
@@ -130,20 +181,27 @@ def encode_corpus(docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_
     special = tokenizer.encoder().special
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     special = re.compile(f"({special.pattern})") if special else None
-    documents = texts.mapInArrow(lambda b: _documents(b, special), "block string, doc_id long, codes binary")
-    words = texts.mapInArrow(lambda b: _word_lists(b, special), "word string, block string, code int")
-    ids = (words.repartition("word").sortWithinPartitions("word")
-           .mapInArrow(lambda b: _encode_words(b, tokenizer), "block string, code int, ids binary"))
-    return (documents.groupBy("block").cogroup(ids.groupBy("block"))
+    sheets = texts.mapInArrow(lambda b: _documents(b, special), _SHEETS)
+    ids = (texts.mapInArrow(lambda b: _word_lists(b, special), "word string, place long")
+           .repartition("word").sortWithinPartitions("word")
+           .mapInArrow(lambda b: _encode_words(b, tokenizer), _RETURNS))
+    return (sheets.groupBy("block").cogroup(ids.groupBy("block"))
             .applyInArrow(_join_by_position, "doc_id long, ids array<int>"))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
     pieces = tokenizer.pieces()
+    table = [pieces.get(i, b"") for i in range(max(pieces) + 2)]  # the last one is for unknown ids
+    ends, flat = np.cumsum([0, *map(len, table)]), np.frombuffer(b"".join(table), np.uint8)
     for batch in batches:
-        texts = [None if ids.as_py() is None else
-                 b"".join(pieces.get(i, b"") for i in ids.as_py()).decode("utf-8", "replace")
-                 for ids in batch.column(1)]
+        texts = []
+        for ids in batch.column(1):
+            if ids.is_valid:
+                at = ids.values.to_numpy(zero_copy_only=False)
+                at = np.where((at >= 0) & (at < len(table)), at, len(table) - 1)
+                texts.append(take_runs(flat, ends, at).tobytes().decode("utf-8", "replace"))
+            else:
+                texts.append(None)
         yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "text": pa.array(texts, pa.string())})
 
 
