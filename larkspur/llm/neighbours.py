@@ -123,7 +123,7 @@ def _build(rows: pa.Table) -> pa.Table:
     return pa.table({"dim": rows["dim"][:1], "shard": rows["shard"][:1], "tree": [pickle.dumps(tree)]})
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 4.0,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.5,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product with each query.
 
