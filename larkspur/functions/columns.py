@@ -25,9 +25,11 @@ def split_bucket(key: str | Column, seed: int) -> Column:
     It is the first 32 bits of ``md5("<seed>:<key>")`` modulo 10,000, so an
     assignment built on it does not change with partitioning, row order or the
     other rows of the table, and different seeds give unrelated assignments.
+    A null key has the bucket of the empty text.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key_col.cast("string")))
+    key_text = F.coalesce(key_col.cast("string"), F.lit(""))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key_text))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(_BUCKETS)).cast("int")
 
 
@@ -56,6 +58,11 @@ def event_code(event_type: str | Column) -> Column:
     return expr
 
 
+def trimmed(text: Column) -> Column:
+    """Text without ASCII white space at either end."""
+    return F.regexp_replace(text, "^\\s+|\\s+\\z", "")
+
+
 def decimal_number(text: str | Column) -> Column:
     """Parse trimmed text as a double when it is a plain decimal number, else null.
 
@@ -63,8 +70,8 @@ def decimal_number(text: str | Column) -> Column:
     digits); anything else (prefixes, spaces inside, exponents) gives null
     rather than an error.
     """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
-    is_number = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    t = trimmed(F.col(text) if isinstance(text, str) else text)
+    is_number = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     return F.when(is_number, t.try_cast("double"))
 
 

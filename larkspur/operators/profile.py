@@ -55,7 +55,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str],
     names = list(names or [f"distinct_{c}" for c in columns])
     aggs = [
         (F.count_distinct(F.col(c))
-         + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("bigint").alias(n)
+         + F.coalesce(F.max(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint").alias(n)
         for c, n in zip(columns, names)
     ]
     return df.agg(*aggs)

@@ -147,8 +147,9 @@ def tfidf_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
     per_doc = _per_doc(spark, base_dir)
     vocab = vocabulary(per_doc, rows)
     width = vocab.count() + 1
-    nonzeros = feature_entries(term_weights(per_doc, vocab, "msg_id"),
-                               messages(spark, base_dir), "msg_id", "text").count()
+    # A term fills a cell for each document that has it; a text that is not empty fills the length.
+    terms = vocab.where(F.col("idf") != 0).agg(F.coalesce(F.sum("doc_count"), F.lit(0))).first()[0]
+    nonzeros = terms + messages(spark, base_dir).where(F.length("text") > 0).count()
     cells = rows * width
     sparsity = 1.0 - nonzeros / cells if cells else None
     return spark.createDataFrame([(rows, width, nonzeros, sparsity)],
@@ -162,10 +163,13 @@ def top_terms_by_label(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
     before the shuffle, so only the top terms of each partition move.
     """
     corpus = valid_corpus(spark, base_dir)
-    weights = message_term_weights(spark, base_dir).where(F.col("term") != F.lit(""))
-    labelled = weights.join(corpus.select("msg_id", "label"), "msg_id")
-    totals = labelled.groupBy("label", "term").agg(
-        F.sum("weight").alias("total_weight"), F.count(F.lit(1)).alias("message_count"))
+    per_doc = _per_doc(spark, base_dir)
+    counts = (per_doc.where(F.col("term") != F.lit(""))
+              .join(corpus.select("msg_id", "label"), "msg_id").groupBy("label", "term")
+              .agg(F.sum("term_count").alias("term_count"), F.count(F.lit(1)).alias("message_count")))
+    # Weights come last, once for each label and term, so equal totals stay equal.
+    idf = vocabulary(per_doc, _doc_count(spark, base_dir)).select("term", "idf")
+    totals = counts.join(idf, "term").withColumn("total_weight", F.col("term_count") * F.col("idf"))
     order = Window.partitionBy("label").orderBy(F.desc("total_weight"), F.asc("term"))
     ranked = totals.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= n).select(

@@ -29,10 +29,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="larkspur-tests", shuffle_partitions=8)
+    # A new folder each time, so no test can pass on tables that an earlier run wrote.
+    session = build_session("local[4]", app="larkspur-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="larkspur-test-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larkspur-test-"))
     yield session
 
 
