@@ -239,7 +239,8 @@ def _verified_links(members: DataFrame, percent: int) -> DataFrame:
     if sizes.filter(F.col("size") > GROUP_SIZE).isEmpty():
         return links
     # Large groups: what is not in the largest component meets all parts.
-    known = split.filter("parts > 1").join(components(links), "id", "left").withColumn(
+    # Who meets whom is settled on ids alone; only sets that still have to meet move again.
+    known = split.filter("parts > 1").drop("shingles").join(components(links), "id", "left").withColumn(
         "label", F.coalesce("root", "id"))
     by_size = Window.partitionBy("family").orderBy(F.desc("count"), "label")
     main = (known.groupBy("family", "label").count().withColumn("place", F.row_number().over(by_size))
@@ -251,7 +252,11 @@ def _verified_links(members: DataFrame, percent: int) -> DataFrame:
     guests = (known.filter("label != main").withColumn("guest", guest).withColumnRenamed("part", "own")
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .filter("part != own").drop("own"))
-    return links.unionByName(join(hosts.unionByName(guests), "part", "guest"))
+    meetings = written(spark, hosts.unionByName(guests).select("id", "label", "part", "guest").distinct(),
+                       "near-duplicate-meetings")
+    if meetings.isEmpty():
+        return links
+    return links.unionByName(join(members.join(meetings, "id"), "part", "guest"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -276,7 +281,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # One text for each distinct set, of families that have more than one.
     chosen = families.join(leaders, F.col("id") == F.col("leader")).select("id", F.col("root").alias("family"))
     several = chosen.groupBy("family").count().filter("count > 1").select("family")
-    members = texts.join(chosen.join(several, "family"), "id").select("id", "family", "text").mapInArrow(
+    chosen = written(spark, chosen.join(several, "family"), "near-duplicate-candidates")
+    members = texts.join(chosen, "id").select("id", "family", "text").mapInArrow(
         lambda b: _shingle_rows(b, words), "id long, family long, shingles binary")
     roots = components(_verified_links(written(spark, members, "shingle-sets"), percent))
     return (profiles.join(leaders, "digest", "left").join(roots, F.col("leader") == F.col("id"), "left")
