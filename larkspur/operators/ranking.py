@@ -13,24 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import written
+
+
+def sorted_parts(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted and written once, with each row's partition (``_part``) and an
+    increasing number (``_row``, gap-free within the partition).
+
+    Reading written rows means that every later step sees the same order, also
+    after a lost executor.
+    """
+    rows = (df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id()))
+    return written(df.sparkSession, rows, "sorted-rows")
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                 start: int = 1) -> DataFrame:
     """Append ``name``: consecutive numbers ``start, start+1, ...`` in ``order``.
 
-    The sorted rows are checkpointed once (to ``spark.checkpoint.dir``) so the
-    per-partition counts and the numbered rows come from the same sorted data
-    and a lost executor cannot reorder them.  Only one count per partition is
-    combined in a single task; it is broadcast back, its size bounded by the
-    number of partitions.
+    Only one count per partition is combined in a single task; it is broadcast
+    back, its size bounded by the number of partitions.
     """
-    from larkspur.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    sorted_rows = (df.orderBy(*order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_row", F.monotonically_increasing_id())
-                   .checkpoint(eager=True))
+    sorted_rows = sorted_parts(df, order)
     per_part = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

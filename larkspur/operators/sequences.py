@@ -7,9 +7,10 @@ shape a sequence model consumes.
 Numbering does not use a window partitioned by entity, which would put an
 entity holding a large share of the log into one task.  Rows are sorted
 globally (range partitioning splits a hot entity over several tasks) and
-numbered with per-partition offsets; an entity's first global row number is
-found by a grouped minimum and joined back (AQE splits the hot key's join
-partition).  Blocks are then grouped by (entity, block), so no group ever
+written once; a row's position is its place among the entity's rows in its
+partition plus the entity's rows in earlier partitions.  These counts join back
+by (entity, partition), so no task gets more rows of an entity than one sorted
+partition held.  Blocks are then grouped by (entity, block), so no group ever
 holds more than ``steps`` rows.
 """
 
@@ -17,11 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.operators.ranking import number_rows
+from larkspur.operators.ranking import sorted_parts
 
 
 def pack_sequences(df: DataFrame, entity: str, order: Sequence[Column],
@@ -34,10 +35,14 @@ def pack_sequences(df: DataFrame, entity: str, order: Sequence[Column],
     rows = df.select(entity, *[c.alias(f"_o{i}") for i, c in enumerate(order)],
                      F.array(*[c.cast("double") for c in step]).alias("_step"))
     order_cols = [F.asc(entity)] + [F.asc_nulls_first(f"_o{i}") for i in range(len(order))]
-    numbered = number_rows(rows, order_cols, "_g", start=0)
-    starts = numbered.groupBy(entity).agg(F.min("_g").alias("_start"))
-    positioned = numbered.join(starts, entity).select(
-        entity, (F.col("_g") - F.col("_start")).alias("_pos"), "_step")
+    ordered = sorted_parts(rows, order_cols)
+    # One row for each entity and sorted partition that it reaches into.
+    runs = ordered.groupBy(entity, "_part").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(entity).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(entity, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    positioned = ordered.join(runs, [entity, "_part"]).select(
+        entity, (F.col("_row") - F.col("_first") + F.col("_before")).alias("_pos"), "_step")
     blocks = positioned.withColumn("block", F.floor(F.col("_pos") / F.lit(steps)).cast("int"))
     packed = blocks.groupBy(entity, "block").agg(
         F.sort_array(F.collect_list(F.struct("_pos", "_step"))).alias("_items"))

@@ -124,15 +124,19 @@ def _per_doc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every content term with corpus count, document count and idf."""
-    return vocabulary(_per_doc(spark, base_dir), _doc_count(spark, base_dir))
+    """Every content term with corpus count, document count and idf.
+
+    Written once per corpus version, for the reports that join it by term.
+    """
+    source = input_fingerprint(spark, table_path(base_dir, "sms_messages"))
+    folder = f"{job_folder(spark, 'message_term_counts', source)}/vocabulary"
+    return materialized(
+        spark, folder, lambda: vocabulary(_per_doc(spark, base_dir), _doc_count(spark, base_dir)))
 
 
 def message_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(msg_id, term, term_count, weight)`` for every term of every message."""
-    per_doc = _per_doc(spark, base_dir)
-    vocab = vocabulary(per_doc, _doc_count(spark, base_dir))
-    return term_weights(per_doc, vocab, "msg_id")
+    return term_weights(_per_doc(spark, base_dir), corpus_vocabulary(spark, base_dir), "msg_id")
 
 
 def message_feature_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,8 +148,7 @@ def message_feature_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 def tfidf_sparsity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, width (vocabulary + 1), non-zero cells and share of zero cells."""
     rows = _doc_count(spark, base_dir)
-    per_doc = _per_doc(spark, base_dir)
-    vocab = vocabulary(per_doc, rows)
+    vocab = corpus_vocabulary(spark, base_dir)
     width = vocab.count() + 1
     # A term fills a cell for each document that has it; a text that is not empty fills the length.
     terms = vocab.where(F.col("idf") != 0).agg(F.coalesce(F.sum("doc_count"), F.lit(0))).first()[0]
@@ -168,7 +171,7 @@ def top_terms_by_label(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
               .join(corpus.select("msg_id", "label"), "msg_id").groupBy("label", "term")
               .agg(F.sum("term_count").alias("term_count"), F.count(F.lit(1)).alias("message_count")))
     # Weights come last, once for each label and term, so equal totals stay equal.
-    idf = vocabulary(per_doc, _doc_count(spark, base_dir)).select("term", "idf")
+    idf = corpus_vocabulary(spark, base_dir).select("term", "idf")
     totals = counts.join(idf, "term").withColumn("total_weight", F.col("term_count") * F.col("idf"))
     order = Window.partitionBy("label").orderBy(F.desc("total_weight"), F.asc("term"))
     ranked = totals.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -193,6 +196,37 @@ GROUP BY text HAVING count(*) >= 2
 """
 
 
+def message_link_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Web hosts that messages advertise, with the share of spam among those messages.
+
+    A host is a run of ASCII letters, digits, hyphens and dots that begins
+    with ``www.`` and a letter or digit, in lower case, without dots at its
+    end.  A message counts once for each host that it names.
+    """
+    runs = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9.-])([Ww]{3}\.[A-Za-z0-9][A-Za-z0-9.-]*)"), 1)
+    hosts = F.array_distinct(F.transform(runs, lambda r: F.rtrim(F.lower(r), F.lit("."))))
+    named = valid_corpus(spark, base_dir).distinct().select("msg_id", "label", "text", F.explode(hosts).alias("host"))
+    return named.groupBy("host").agg(
+        F.count(F.lit(1)).alias("message_count"), F.count_if(F.col("label") == "spam").alias("spam_count"),
+        F.count_distinct("text").alias("text_count"), F.min("msg_id").alias("first_msg_id")) \
+        .select("host", "message_count", "spam_count",
+                (F.col("spam_count") / F.col("message_count")).alias("spam_share"), "text_count", "first_msg_id")
+
+
+MESSAGE_LINK_HOSTS_SQL = r"""
+WITH valid AS (SELECT DISTINCT msg_id, lower(trim(label)) AS label, text FROM sms_messages
+               WHERE lower(trim(label)) IN ('ham', 'spam') AND text IS NOT NULL),
+runs AS (SELECT *, unnest(regexp_extract_all(text, '[A-Za-z0-9.-]+')) AS run FROM valid),
+named AS (SELECT DISTINCT msg_id, label, text, rtrim(lower(run), '.') AS host FROM runs
+          WHERE regexp_matches(run, '^[Ww][Ww][Ww]\.[A-Za-z0-9]'))
+SELECT host, CAST(count(*) AS BIGINT) AS message_count,
+       CAST(count(*) FILTER (WHERE label = 'spam') AS BIGINT) AS spam_count,
+       count(*) FILTER (WHERE label = 'spam') / count(*) AS spam_share,
+       CAST(count(DISTINCT text) AS BIGINT) AS text_count, min(msg_id) AS first_msg_id
+FROM named GROUP BY host
+"""
+
+
 def train_test_assignment(spark: SparkSession, base_dir: str, seed: int = SPLIT_SEED,
                           test_fraction: float = TEST_FRACTION) -> DataFrame:
     """``train`` or ``test`` per message from a hash of (seed, msg_id)."""
@@ -335,6 +369,7 @@ REPORTS = [
     "tfidf_sparsity",
     "top_terms_by_label",
     "repeated_messages",
+    "message_link_hosts",
     "train_test_assignment",
     "spam_classifier",
     "tsv_corpus_read",

@@ -110,9 +110,9 @@ FROM (SELECT 'sex' AS column_name, sex AS value, CAST(count(*) AS BIGINT) AS val
 
 
 def _design(rows: DataFrame, levels) -> tuple[DataFrame, list[str]]:
-    with_ind, _ = add_indicators(rows, levels, CATEGORIES)
-    sex = [f"sex_{v}" for v in levels["sex"][:-1]]
-    port = [f"embarked_{v}" for v in levels["embarked"][:-1]]
+    with_ind, names = add_indicators(rows, levels, CATEGORIES)
+    sex = [n for n in names if n.startswith("sex_")]
+    port = [n for n in names if n.startswith("embarked_")]
     order = ["pclass", *sex, "age", "sibsp", "parch", "fare", *port]
     return with_ind.withColumns({c: F.col(c).cast("double") for c in order}), order
 

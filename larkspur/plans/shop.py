@@ -8,7 +8,7 @@ constants state the same results in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import event_code, money_sum, utc_date
@@ -354,6 +354,71 @@ FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session
 """
 
 
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that a user put in the cart and then neither bought nor removed, for reminders.
+
+    A purchase or removal at or after the latest cart event ends the cart, in
+    whatever session.  ``price`` is the highest price among the cart events at
+    that latest time.  One aggregation; each pair keeps a single row per task.
+    """
+    t = F.col("event_type")
+    carted = F.when(t == "cart", F.struct("event_time", "price"))
+    ended = F.when(t.isin("purchase", "remove_from_cart"), F.col("event_time"))
+    pairs = (shop_events(spark, base_dir)
+             .where(F.col("user_id").isNotNull() & t.isin("cart", "purchase", "remove_from_cart"))
+             .groupBy("user_id", "product_id").agg(F.max(carted).alias("_cart"), F.max(ended).alias("_end")))
+    open_carts = F.col("_cart").isNotNull() & (F.col("_end").isNull() | (F.col("_end") < F.col("_cart.event_time")))
+    return pairs.where(open_carts).select(
+        "user_id", "product_id", F.col("_cart.event_time").alias("last_cart_time"),
+        F.col("_cart.price").alias("price"))
+
+
+ABANDONED_CARTS_SQL = """
+WITH carts AS (SELECT user_id, product_id, max(event_time) AS last_cart_time FROM shop_events
+               WHERE user_id IS NOT NULL AND event_type = 'cart' GROUP BY ALL)
+SELECT c.user_id, c.product_id, c.last_cart_time,
+       (SELECT max(price) FROM shop_events e
+        WHERE e.user_id = c.user_id AND e.product_id IS NOT DISTINCT FROM c.product_id
+          AND e.event_type = 'cart' AND e.event_time = c.last_cart_time) AS price
+FROM carts c
+WHERE NOT EXISTS (SELECT 1 FROM shop_events e
+                  WHERE e.user_id = c.user_id AND e.product_id IS NOT DISTINCT FROM c.product_id
+                    AND e.event_type IN ('purchase', 'remove_from_cart') AND e.event_time >= c.last_cart_time)
+"""
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users of each first day are active again on each later day.
+
+    Users with the same first UTC date form a cohort; ``retention`` is the
+    share of it that is active ``day_number`` days later.
+    """
+    days = (shop_events(spark, base_dir).where("user_id IS NOT NULL AND event_time IS NOT NULL")
+            .select("user_id", utc_date("event_time").alias("_day")).distinct())
+    # A user has at most one row per day here, so a user's group stays small.
+    first = Window.partitionBy("user_id")
+    active = (days.withColumn("first_date", F.min("_day").over(first))
+              .groupBy("first_date", F.date_diff("_day", "first_date").alias("day_number"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Day 0 holds the whole cohort; a cohort has one row per day.
+    cohort = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(Window.partitionBy("first_date"))
+    return active.withColumn("cohort_users", cohort).select(
+        "first_date", "day_number", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+USER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(timezone('UTC', event_time) AS DATE) AS d FROM shop_events
+              WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+firsts AS (SELECT user_id, min(d) AS first_date FROM days GROUP BY user_id),
+cohorts AS (SELECT first_date, count(*) AS cohort_users FROM firsts GROUP BY first_date)
+SELECT first_date, CAST(d - first_date AS INTEGER) AS day_number, CAST(any_value(cohort_users) AS BIGINT)
+           AS cohort_users, CAST(count(*) AS BIGINT) AS active_users,
+       count(*) / any_value(cohort_users) AS retention
+FROM days JOIN firsts USING (user_id) JOIN cohorts USING (first_date) GROUP BY first_date, d
+"""
+
+
 # Report functions of this module, by name.
 REPORTS = [
     "user_behaviour_features",
@@ -373,4 +438,6 @@ REPORTS = [
     "sequence_flatten",
     "category_funnel",
     "session_activity",
+    "abandoned_carts",
+    "user_retention",
 ]

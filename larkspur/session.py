@@ -21,7 +21,7 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Part of every job folder name.  Raise it whenever a job changes the layout
 # of what it writes, so a new layout never resumes state or reuses tables
 # written by an older one.
-LAYOUT_VERSION = "5"
+LAYOUT_VERSION = "6"
 
 
 def build_session(master: str = "local[*]", app: str = "larkspur",
@@ -112,10 +112,28 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
 
 
+def _store(spark: SparkSession, path: str):
+    """(file system, path) of ``path`` on whatever store its scheme names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, not a file."""
+    fs, hpath = _store(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none when it does not exist."""
+    fs, hpath = _store(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on whatever store its scheme names."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    fs, hpath = _store(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

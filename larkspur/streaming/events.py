@@ -8,8 +8,8 @@ resumes where it left off.  Sinks are exactly-once:
 * ``foreachBatch`` sinks write each micro-batch to a folder named by its
   batch id with ``overwrite``, so a batch replayed after a failure replaces
   its own earlier output instead of adding to it;
-* the per-user upsert rewrites only the hash buckets a batch touches and
-  marks each bucket with the last batch applied, so replays are skipped.
+* the per-user upsert keeps each batch's changes in such a folder too, and
+  merges them into a new copy of the table from time to time.
 
 Hour counts are additive and kept without state, so they accept rows of any
 lateness; de-duplication keeps seen rows for 3 days after they arrive.
@@ -25,11 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.functions.columns import money_sum, utc_hour_start
-from larkspur.session import checkpoint_root, job_folder, table_path
+from larkspur.functions.columns import MONEY_DECIMAL, utc_hour_start
+from larkspur.session import (
+    folder_names,
+    input_fingerprint,
+    is_complete,
+    is_folder,
+    job_folder,
+    table_path,
+)
 from larkspur.sources.tables import SHOP_EVENTS
 
 LATENESS = "3 days"
+# A backlog is read in batches of about this many bytes.
+MAX_BATCH_BYTES = 64_000_000_000
 EVENT_COLUMNS = [f.name for f in SHOP_EVENTS.fields]
 
 
@@ -44,13 +53,23 @@ def file_stream(spark: SparkSession, source: str, schema,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
-        exact = f"{source[:-1]}[{source[-1]}]"
-        return reader.option("basePath", str(path.getParent())).parquet(exact)
-    return reader.parquet(source)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    if is_folder(spark, source):
+        return reader.parquet(source)
+    exact = f"{source[:-1]}[{source[-1]}]"
+    return reader.option("basePath", source.rsplit("/", 1)[0]).parquet(exact)
+
+
+def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a stream over ``source``.
+
+    A folder of files keeps its job folder as files are added.  A table in a
+    single file can only change by being replaced, and a new version of it
+    starts a new job.
+    """
+    version = [] if is_folder(spark, source) else [input_fingerprint(spark, source)]
+    return job_folder(spark, job, source, *version)
 
 
 def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -103,28 +122,29 @@ def current_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event counts per UTC hour and type, computed as a stream over the log."""
     source = table_path(base_dir, "shop_events")
-    folder = job_folder(spark, "stream_hourly_event_counts", source)
+    folder = stream_folder(spark, "stream_hourly_event_counts", source)
     run_to_end(start_hourly_counts(spark, source, folder))
     return current_hourly_counts(spark, folder)
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
+def dedup_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Events with exact repeats removed (all nine columns, null equal to null).
 
-    Each distinct row is remembered for 3 days after it first arrives: the
-    watermark runs on arrival time, not event time, so a row is never
-    dropped for being old in event time, however late it comes, while the
-    state still holds only the last 3 days of arrivals.
+    Each distinct row is remembered for ``lateness`` after it first arrives.
+    The watermark runs on arrival time, not event time, so a row is never
+    dropped for being old in event time, however late it comes.  A row arrives
+    when its file is written, so a job that stood still for long forgets
+    nothing.  Files must keep the times at which they were written.
     """
-    arrived = events.withColumn("_arrival", F.current_timestamp())
-    return (arrived.withWatermark("_arrival", LATENESS)
+    arrived = events.select("*", F.col("_metadata.file_modification_time").alias("_arrival"))
+    return (arrived.withWatermark("_arrival", lateness)
             .dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("_arrival"))
 
 
 def start_dedup(spark: SparkSession, source: str, folder: str,
-                files_per_batch: int | None = None) -> StreamingQuery:
+                files_per_batch: int | None = None, lateness: str = LATENESS) -> StreamingQuery:
     """Append each distinct event once to the parquet table ``folder/events``."""
-    return (dedup_stream(event_stream(spark, source, files_per_batch)).writeStream
+    return (dedup_stream(event_stream(spark, source, files_per_batch), lateness).writeStream
             .format("parquet").outputMode("append")
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(availableNow=True).start(f"{folder}/events"))
@@ -133,15 +153,14 @@ def start_dedup(spark: SparkSession, source: str, folder: str,
 def stream_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct events of the log, de-duplicated as a stream."""
     source = table_path(base_dir, "shop_events")
-    folder = job_folder(spark, "stream_dedup_events", source)
+    folder = stream_folder(spark, "stream_dedup_events", source)
     run_to_end(start_dedup(spark, source, folder))
     return spark.read.schema(SHOP_EVENTS).parquet(f"{folder}/events")
 
 
 ACTIVITY_SCHEMA = ("user_id bigint, event_count bigint, view_count bigint, cart_count bigint, "
-                   "purchase_count bigint, total_price double, first_event_time timestamp, "
+                   "purchase_count bigint, total_price decimal(38,8), first_event_time timestamp, "
                    "last_event_time timestamp")
-ACTIVITY_TABLE_SCHEMA = ACTIVITY_SCHEMA + ", applied_batch bigint, bucket int"
 
 
 def batch_activity(events: DataFrame) -> DataFrame:
@@ -152,7 +171,8 @@ def batch_activity(events: DataFrame) -> DataFrame:
         F.count_if(t == "view").alias("view_count"),
         F.count_if(t == "cart").alias("cart_count"),
         F.count_if(t == "purchase").alias("purchase_count"),
-        F.coalesce(money_sum("price"), F.lit(0.0)).alias("total_price"),
+        F.coalesce(F.sum(F.col("price").cast(MONEY_DECIMAL)), F.lit(0))
+        .cast("decimal(38,8)").alias("total_price"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"))
 
@@ -163,63 +183,59 @@ def upsert_activity(current: DataFrame, batch: DataFrame) -> DataFrame:
     return both.groupBy("user_id").agg(
         F.sum("event_count").alias("event_count"), F.sum("view_count").alias("view_count"),
         F.sum("cart_count").alias("cart_count"), F.sum("purchase_count").alias("purchase_count"),
-        F.sum(F.col("total_price").cast("decimal(38,8)")).cast("double").alias("total_price"),
+        F.sum("total_price").cast("decimal(38,8)").alias("total_price"),
         F.min("first_event_time").alias("first_event_time"),
         F.max("last_event_time").alias("last_event_time"))
 
 
-BUCKETS = 64
+# Batches between two full merges of the per-user table.
+MERGE_EVERY = 20
+
 
+def _written_parts(spark: SparkSession, table: str, kind: str) -> list[int]:
+    """Batch ids of the complete ``kind=<id>`` folders of ``table``, ascending."""
+    return sorted(int(name.split("=")[1]) for name in folder_names(spark, table)
+                  if name.startswith(f"{kind}=") and is_complete(spark, f"{table}/{name}"))
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+def _activity_parts(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """Folders that together hold the table: the last full merge and the changes since.
+
+    ``before`` leaves out batches from that id on.
+    """
+    wanted = lambda ids: [i for i in ids if before is None or i < before]
+    merged = wanted(_written_parts(spark, table, "merged"))[-1:]
+    changes = [i for i in wanted(_written_parts(spark, table, "changes")) if not merged or i > merged[0]]
+    return [f"{table}/merged={i}" for i in merged] + [f"{table}/changes={i}" for i in changes]
 
 
 def apply_activity_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
-                         buckets: int = BUCKETS) -> None:
+                         merge_every: int = MERGE_EVERY) -> None:
     """Upsert one batch of events into the per-user table at ``table``.
 
-    The table is partitioned by ``bucket`` (a hash of the user id) and every
-    row carries the id of the last batch applied to its bucket.  Only buckets
-    the batch touches are read, merged and rewritten (dynamic partition
-    overwrite), so a batch costs its own size, not the table's.  Buckets that
-    already carry this batch id are skipped, so replaying a batch after a
-    failure — even one that stopped half-way through its commit — applies it
-    exactly once.
+    A batch writes its users' activity to a folder named by its id, so it
+    costs its own size, not the table's.  Every ``merge_every`` batches the
+    last merged table and the changes since are merged into a new folder.
+    Nothing that readers use is ever changed in place: a folder counts once its
+    write has committed, and a batch replayed after a stop, at whatever point,
+    writes its own folder again.
     """
-    incoming = batch_activity(batch).withColumn(
-        "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
-    if _table_exists(spark, table):
-        current = spark.read.schema(ACTIVITY_TABLE_SCHEMA).parquet(table)
-        done = (current.groupBy("bucket").agg(F.max("applied_batch").alias("_b"))
-                .where(F.col("_b") >= F.lit(batch_id)).select("bucket"))
-        # At most ``buckets`` rows: the bucket lists are broadcast by bound.
-        todo = incoming.join(F.broadcast(done), "bucket", "left_anti")
-        touched = todo.select("bucket").distinct()
-        previous = current.join(F.broadcast(touched), "bucket", "left_semi") \
-            .drop("applied_batch")
-        merged = upsert_activity(previous.drop("bucket"), todo.drop("bucket")).withColumn(
-            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
-    else:
-        merged = incoming
-    merged = merged.withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-    # Materialise the merge first: the write below replaces files it reads.
-    merged = merged.checkpoint(eager=True)
-    if merged.isEmpty():
+    changes = batch_activity(batch)
+    if (batch_id + 1) % merge_every:
+        changes.write.mode("overwrite").parquet(f"{table}/changes={batch_id}")
         return
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    parts = _activity_parts(spark, table, before=batch_id)
+    if parts:
+        changes = upsert_activity(spark.read.schema(ACTIVITY_SCHEMA).parquet(*parts), changes)
+    changes.write.mode("overwrite").parquet(f"{table}/merged={batch_id}")
 
 
 def start_activity_upsert(spark: SparkSession, source: str, folder: str,
-                          files_per_batch: int | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None,
+                          merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Upsert each micro-batch into the per-user table ``folder/table``."""
-    checkpoint_root(spark)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_activity_batch(spark, batch, batch_id, f"{folder}/table")
+        apply_activity_batch(spark, batch, batch_id, f"{folder}/table", merge_every)
 
     return (event_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", f"{folder}/checkpoint")
@@ -227,18 +243,17 @@ def start_activity_upsert(spark: SparkSession, source: str, folder: str,
 
 
 def current_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-user activity table as it stands."""
-    table = f"{folder}/table"
-    if not _table_exists(spark, table):
-        return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    return spark.read.schema(ACTIVITY_TABLE_SCHEMA).parquet(table) \
-        .select(*[f.split()[0] for f in ACTIVITY_SCHEMA.split(", ")])
+    """The per-user activity table as it stands, one row per user."""
+    parts = _activity_parts(spark, f"{folder}/table")
+    empty = spark.createDataFrame([], ACTIVITY_SCHEMA)
+    table = upsert_activity(spark.read.schema(ACTIVITY_SCHEMA).parquet(*parts), empty) if parts else empty
+    return table.withColumn("total_price", F.col("total_price").cast("double"))
 
 
 def stream_user_activity_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user activity table kept current by upserting each streamed batch."""
     source = table_path(base_dir, "shop_events")
-    folder = job_folder(spark, "stream_user_activity_upsert", source)
+    folder = stream_folder(spark, "stream_user_activity_upsert", source)
     run_to_end(start_activity_upsert(spark, source, folder))
     return current_activity(spark, folder)
 
