@@ -22,7 +22,7 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # no byte-level token reaches across such a place.
 WORD_CUT = re.compile(r" (?=\S)")
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 50_000
 LONGEST_CACHED = 64
 
 

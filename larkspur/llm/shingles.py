@@ -7,7 +7,7 @@ from array import array
 
 import numpy as np
 
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
