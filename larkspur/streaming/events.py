@@ -136,7 +136,11 @@ def dedup_stream(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     when its file is written, so a job that stood still for long forgets
     nothing.  Files must keep the times at which they were written.
     """
-    arrived = events.select("*", F.col("_metadata.file_modification_time").alias("_arrival"))
+    # Some copies date their files at the very start of 1970, where the watermark begins;
+    # rows at the watermark would count as late.
+    earliest = F.timestamp_seconds(F.lit(86_400))
+    arrived = events.select(
+        "*", F.greatest("_metadata.file_modification_time", earliest).alias("_arrival"))
     return (arrived.withWatermark("_arrival", lateness)
             .dropDuplicatesWithinWatermark(EVENT_COLUMNS).drop("_arrival"))
 

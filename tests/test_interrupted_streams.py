@@ -50,6 +50,14 @@ def test_standing_still_forgets_no_row(spark, source):
     assert got.count() == got.distinct().count() == 60
 
 
+def test_files_without_a_date_lose_no_row(spark, source):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _write(os.path.join(source, "a.parquet"), 0, 50)
+    os.utime(os.path.join(source, "a.parquet"), (0, 0))
+    streams.run_to_end(streams.start_dedup(spark, source, folder))
+    assert spark.read.parquet(f"{folder}/events").count() == 50
+
+
 def test_replaced_table_is_counted_anew(spark, source):
     path = os.path.join(source, "shop_events.parquet")
     for rows in (30, 90):
