@@ -93,16 +93,18 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
                .select("id", F.col("first.o_id").alias("answers")))
     tree = parsed.select("id", "sent", "own_text").join(answers, "id", "left")
     # Each message points to one it answers; every round doubles how far up it points.
+    # Messages that have reached their conversation's first one rest.
     up = written(spark, tree.select("id", F.coalesce("answers", "id").alias("top"),
-                                    F.col("answers").isNotNull().cast("int").alias("depth")), "reply-links")
-    while True:
-        above = up.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        further = written(spark, up.join(above, "top").select(
-            "id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-            (F.col("more") > 0).alias("moved")), "reply-links")
-        up = further.drop("moved")
-        if further.filter("moved").isEmpty():
-            break
+                                    F.col("answers").isNotNull().cast("int").alias("depth"),
+                                    F.col("answers").isNull().alias("done")), "reply-links")
+    moving, up = up.filter("NOT done"), up.filter("done")
+    while not moving.isEmpty():
+        above = up.unionByName(moving).select(
+            F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "done")
+        further = written(spark, moving.drop("done").join(above, "top").select(
+            "id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "done"), "reply-links")
+        moving, up = further.filter("NOT done"), up.unionByName(further.filter("done"))
+    up = up.drop("done")
     threads = tree.join(up, "id").select(F.col("top").alias("conversation_id"), "depth", "sent",
                                          F.col("id").alias("message_id"), "answers", "own_text")
     numbered = number_rows(threads, ["conversation_id", "depth", "sent", "message_id"], "row", start=0)
