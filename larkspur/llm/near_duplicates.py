@@ -1,9 +1,10 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets with a prefix tree.
 
-1. Texts with equal sets are one node from here on.
+1. Texts with equal sets are one node from here on.  Of these, only texts go on
+   of which enough n-grams occur elsewhere (see shared_shingles).
 2. Each set is cut into more segments than two linked sets can differ in, so
    they have a whole segment in common.  Sets that share one are candidates;
-   connected candidates form groups, and only their texts are looked at again.
+   connected candidates form groups.
 3. In each group the sets go into a prefix tree, rarest n-grams first.  Walking
    it counts the overlaps with all other sets once for each shared prefix, and
    leaves a branch when the n-grams that remain cannot make up a link.
@@ -22,10 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import components
+from larkspur.llm.shared_shingles import shared_shingles
 from larkspur.llm.shingles import mix, shingle_set
 from larkspur.session import written
 
@@ -74,60 +77,60 @@ def _runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys[first], ids[first], links[:, 0], links[:, 1]
 
 
-_ROWS = "key long, a long, b long, n long, digest binary"
-
-
-def _rows(keys, a, b=None, n=None, digest=None) -> pa.RecordBatch:
-    size = len(a)
-    column = lambda x, kind: pa.nulls(size, kind) if x is None else pa.array(x, kind)
-    return pa.record_batch({"key": pa.array(keys, pa.int64()), "a": column(a, pa.int64()),
-                            "b": column(b, pa.int64()), "n": column(n, pa.int64()),
-                            "digest": column(digest, pa.binary())})
+def _profile(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each document's set; no digest for an empty one."""
+    for batch in batches:
+        sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
+        yield pa.record_batch({
+            "doc_id": batch.column(0), "n": pa.array(map(len, sets), pa.int64()),
+            "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
+                                for s in sets], pa.binary())})
 
 
-def _profile(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows of three kinds: documents (n set), links (b set) and segment keys.
+def _key_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Segment keys (b null) and links (b set) of sets.
 
-    Copies that meet in one task leave links and a single row for each key, so
-    a key that very many documents share brings few rows to any later task.
+    Sets with a common key that meet in one task leave links and a single row
+    for the key, so a key of very many sets brings few rows to any later task.
     """
     keys: list[np.ndarray] = []
     ids: list[np.ndarray] = []
 
     def flush() -> Iterator[pa.RecordBatch]:
-        if keys:
-            key, first, a, b = _runs(np.concatenate(keys), np.concatenate(ids))
-            yield _rows(key.view(np.int64), first)
-            yield _rows(mix(a.astype(np.uint64)).view(np.int64), a, b)
+        key, first, a, b = _runs(np.concatenate(keys), np.concatenate(ids))
+        yield _rows(key.view(np.int64), first)
+        yield _rows(mix(a.astype(np.uint64)).view(np.int64), a, b)
         keys.clear()
         ids.clear()
 
     held = 0
     for batch in batches:
-        docs, sizes, digests = batch.column(0).to_pylist(), [], []
-        for doc, text in zip(docs, batch.column(1)):
-            shingles = shingle_set(text.as_py(), words)
-            sizes.append(len(shingles))
-            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            if len(shingles) and doc is not None:
-                keys.append(segment_keys(shingles, percent))
-                ids.append(np.full(len(keys[-1]), doc, np.int64))
-                held += len(keys[-1])
+        for doc, data in zip(batch.column("id").to_pylist(), batch.column("shingles")):
+            keys.append(segment_keys(np.frombuffer(data.as_py(), np.uint64), percent))
+            ids.append(np.full(len(keys[-1]), doc, np.int64))
+            held += len(keys[-1])
             if held >= KEYS_AT_ONCE:
                 yield from flush()
                 held = 0
-        spread = mix(np.arange(len(docs), dtype=np.uint64)).view(np.int64)
-        yield _rows(spread, docs, None, sizes, digests)
-    yield from flush()
+    if held:
+        yield from flush()
+
+
+_ROWS = "key long, a long, b long"
+
+
+def _rows(keys: np.ndarray, a: np.ndarray, b: np.ndarray | None = None) -> pa.RecordBatch:
+    return pa.record_batch({"key": pa.array(keys, pa.int64()), "a": pa.array(a, pa.int64()),
+                            "b": pa.nulls(len(a), pa.int64()) if b is None else pa.array(b, pa.int64())})
 
 
 def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn segment keys, which come sorted, into links between neighbours; pass other rows on."""
+    """Turn segment keys, which come sorted, into links between neighbours; pass links on."""
     last_key = last_id = None
     for batch in batches:
-        is_key = batch.column("b").is_null().to_numpy(False) & batch.column("n").is_null().to_numpy(False)
-        yield batch.filter(pa.array(~is_key))
-        rows = batch.filter(pa.array(is_key))
+        is_key = batch.column("b").is_null()
+        yield batch.filter(pc.invert(is_key)).select(["a", "b"])
+        rows = batch.filter(is_key)
         if not len(rows):
             continue
         key, doc = rows.column("key").to_numpy(), rows.column("a").to_numpy()
@@ -136,7 +139,7 @@ def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_id = key[-1], doc[-1]
         same = (before_key == key) & (before != doc)
         pairs = np.unique(np.column_stack([doc[same], before[same]]), axis=0)
-        yield _rows(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])
+        yield pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def tree_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -220,8 +223,8 @@ def _join_group(rows: pa.Table, percent: int) -> pa.Table:
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column(2)]
-        yield pa.record_batch({"id": batch.column(0), "family": batch.column(1), "shingles": pa.array(sets, pa.binary())})
+        sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column(1)]
+        yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(sets, pa.binary())})
 
 
 def _verified_links(members: DataFrame, percent: int) -> DataFrame:
@@ -271,20 +274,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = written(spark, texts.mapInArrow(lambda b: _profile(b, words, percent), _ROWS)
-                    .repartition("key").sortWithinPartitions("key", "a").mapInArrow(_link_runs, _ROWS),
-                    "shingle-profiles")
-    profiles = found.filter("n IS NOT NULL").select(F.col("a").alias("doc_id"), "n", "digest")
+    profiles = written(spark, texts.mapInArrow(lambda b: _profile(b, words), "doc_id long, n long, digest binary"),
+                       "shingle-profiles")
     leaders = written(spark, profiles.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("leader")), "shingle-leaders")
-    families = components(found.filter("b IS NOT NULL").select("a", "b"))
-    # One text for each distinct set, of families that have more than one.
-    chosen = families.join(leaders, F.col("id") == F.col("leader")).select("id", F.col("root").alias("family"))
-    several = chosen.groupBy("family").count().filter("count > 1").select("family")
-    chosen = written(spark, chosen.join(several, "family"), "near-duplicate-candidates")
-    members = texts.join(chosen, "id").select("id", "family", "text").mapInArrow(
-        lambda b: _shingle_rows(b, words), "id long, family long, shingles binary")
-    roots = components(_verified_links(written(spark, members, "shingle-sets"), percent))
+        F.min("doc_id").alias("leader"), F.first("n").alias("size")), "shingle-leaders")
+    total = profiles.agg(F.sum("n")).first()[0] or 0
+    # One text for each distinct set, if enough of it occurs elsewhere.
+    able = (shared_shingles(texts, words, total).join(leaders, F.col("id") == F.col("leader"))
+            .filter(F.col("shared") * 100 >= F.col("size") * percent).select("id").distinct())
+    sets = written(spark, texts.join(written(spark, able, "near-duplicate-candidates"), "id").select("id", "text")
+                   .mapInArrow(lambda b: _shingle_rows(b, words), "id long, shingles binary")
+                   .filter("length(shingles) > 0"), "shingle-sets")
+    families = components(sets.mapInArrow(lambda b: _key_rows(b, percent), _ROWS).repartition("key")
+                          .sortWithinPartitions("key", "a").mapInArrow(_link_runs, "a long, b long"))
+    links = _verified_links(sets.join(families.withColumnRenamed("root", "family"), "id"), percent)
+    # Rows that share an id connect the sets they have.
+    own = profiles.join(leaders, "digest").select("doc_id", "leader")
+    least = own.groupBy("doc_id").agg(F.min("leader").alias("b"), F.max("leader").alias("most")).filter("b < most")
+    roots = components(links.unionByName(own.join(least, "doc_id").select(F.col("leader").alias("a"), "b")))
     return (profiles.join(leaders, "digest", "left").join(roots, F.col("leader") == F.col("id"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("root", "leader", "doc_id").alias("component_id")))

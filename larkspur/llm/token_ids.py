@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.encoding import TokenizerFile
+from larkspur.llm.packed import pack, unpack
 
 # Characters of text in one block, which a task holds at a time.
 BLOCK_CHARS = 32_000_000
@@ -79,7 +80,7 @@ def _documents(batches, special) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({
                 "block": [block], "n_words": [len(words)], "docs": pa.array([ids], pa.list_(pa.int64())),
                 "sizes": pa.array([list(map(len, codes))], pa.list_(pa.int32())),
-                "n_codes": [len(joined)], "codes": [_squeezed(joined)]})
+                "n_codes": [len(joined)], "codes": [pack(joined)]})
 
 
 def _word_lists(batches, special) -> Iterator[pa.RecordBatch]:
@@ -91,16 +92,6 @@ def _word_lists(batches, special) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": part, "place": (block << 32) + np.arange(a, a + len(part))})
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """32-bit integers, compressed with all low bytes first."""
-    return pa.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _restored(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
-
-
 _RETURNS = "block long, n_words long, n_ids long, codes binary, sizes binary, ids binary"
 
 
@@ -124,8 +115,8 @@ def _encode_words(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -
             sizes = np.fromiter(map(len, own), np.int32, len(own)) // 4
             yield pa.record_batch({
                 "block": [int(block[a])], "n_words": [b - a], "n_ids": [len(flat)],
-                "codes": [_squeezed(np.diff(place[a:b] & 0xFFFFFFFF, prepend=0))],
-                "sizes": [_squeezed(sizes)], "ids": [_squeezed(flat)]})
+                "codes": [pack(np.diff(place[a:b] & 0xFFFFFFFF, prepend=0))],
+                "sizes": [pack(sizes)], "ids": [pack(flat)]})
 
     for batch in batches:
         for word in batch.column(0).to_pylist():
@@ -145,9 +136,9 @@ def _block_ids(returned: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray
     rows = returned.to_pylist()
     if sum(r["n_words"] for r in rows) != n_words:
         raise ValueError("the documents changed while they were read")
-    codes = np.concatenate([np.cumsum(_restored(r["codes"], r["n_words"])) for r in rows])
-    sizes = np.concatenate([_restored(r["sizes"], r["n_words"]) for r in rows])
-    flat = np.concatenate([_restored(r["ids"], r["n_ids"]) for r in rows])
+    codes = np.concatenate([np.cumsum(unpack(r["codes"], r["n_words"])) for r in rows])
+    sizes = np.concatenate([unpack(r["sizes"], r["n_words"]) for r in rows])
+    flat = np.concatenate([unpack(r["ids"], r["n_ids"]) for r in rows])
     order = np.argsort(codes)
     flat = take_runs(flat, np.cumsum(np.concatenate([[0], sizes])), order)
     return flat, np.cumsum(np.concatenate([[0], sizes[order]]))
@@ -158,7 +149,7 @@ def _join_by_position(sheets: pa.Table, words: pa.Table) -> pa.Table:
     flat, ends = _block_ids(words, sheets["n_words"][0].as_py())
     docs, lengths, out = [], [], []
     for sheet in sheets.to_pylist():
-        at = _restored(sheet["codes"], sheet["n_codes"])
+        at = unpack(sheet["codes"], sheet["n_codes"])
         out.append(take_runs(flat, ends, at))
         before = np.cumsum(np.concatenate([[0], ends[at + 1] - ends[at]]))
         edges = np.cumsum([0, *sheet["sizes"]])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from larkspur.llm import dedup, licences, near_duplicates, neighbours, packing, quality, quotations, secrets
 from larkspur.llm import token_counts, token_ids
 from larkspur.llm.encoding import TokenizerFile
+from larkspur.llm.shared_shingles import shared_shingles
 from larkspur.llm.shingles import shingle_set
 
 TEXTS = ["", None, " ", "one", "Hello  world,\n it's 3 o'clock.  ", "a<|endoftext|> b  <|endoftext|>", "naïve 東京   🙂 x",
@@ -126,6 +127,24 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_size):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+def test_shared_shingles_are_counted_over_all_tasks(spark):
+    common = " ".join(f"passage{i}" for i in range(40))
+    texts = [f"own{i} {common} end{i} of{i} text{i}" for i in range(9)] + [common, None, "", "alone here today", "a b c d", "b c d e"]
+    sets = [set(shingle_set(t, 3).tolist()) for t in texts]
+    for tasks in (1, 4):
+        table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(tasks)
+        found = {r.id: r.shared for r in shared_shingles(table, 3, 100).collect()}
+        for i, own in enumerate(sets):
+            assert found.get(i, 0) == len([s for s in own if any(s in other for j, other in enumerate(sets) if j != i)])
+
+
+def test_rows_with_one_id_connect_their_texts(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("x", "y", "z")]
+    rows = [(4, texts[0]), (5, texts[0]), (5, texts[1]), (3, texts[1] + " more"), (7, texts[2]), (None, texts[2]), (None, "new")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found if r.component_id) == [(0, 7), (3, 3), (4, 3), (5, 3), (5, 3), (7, 7)]
+
+
 def test_secrets_are_found_and_redacted(spark):
     key = "Zk3vQ9xT1bLw7RfYp2HsN8dJc5UgAe0MiXo4KtBV"
     texts = [f"é token = \"{'0af3' * 10}\" end", "password: short", "AKIA" + "Q7" * 8, f"see {key} there", None, "",
