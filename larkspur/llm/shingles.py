@@ -2,29 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from array import array
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-CACHED_WORDS = 50_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
-class _Hashes(dict):
-    """64-bit hashes of words, the same in every process."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value
-        return value
-
-
-_hashes = _Hashes()
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalising steps of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -42,7 +27,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     found = (text or "").encode("utf-8").lower().split()
     if not found:
         return np.zeros(0, np.uint64)
-    h = np.frombuffer(array("Q", map(_hashes.__getitem__, found)), np.uint64)
+    h = np.frombuffer(array("Q", map(xxh3_64_intdigest, found)), np.uint64)
     n = min(words, len(h))
     out = np.full(len(h) - n + 1, n, np.uint64)
     for i in range(n):
