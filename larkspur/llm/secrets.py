@@ -6,7 +6,8 @@ uniformity over that alphabet gives the chance that ordinary writing of the
 same length looks so even.  Strings whose runs or serial correlation are not
 those of random symbols drop out.  The Benjamini-Hochberg rule then decides,
 for each encoding and length class over the whole corpus, how small the chance
-must be for at most a stated share of false finds.
+must be for at most a stated share of false finds.  It counts each string once,
+so a path that millions of texts repeat does not hide the keys of its length.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ COINCIDENCE = 0.066
 LENGTH_CLASS = 8
 # Deviations from random runs and serial correlation that are tolerated (about 1 in 1000).
 CRITICAL = 3.3
-_P_STEPS = 28
+# Keeps the logarithm defined; doubles hold no much smaller chance.
+_LEAST_P = 1e-300
 
 
 def _lengths_to_spans(gaps: Column, hits: Column, kind: int) -> Column:
@@ -127,15 +129,15 @@ def _looks_random(x: Column) -> Column:
 
 
 def _tested(span: Column, text: Column) -> Column:
-    """A candidate with its class and the step of -4 log10(p) that its chance falls in."""
+    """A candidate with its class, the step of -4 log10(p) that its chance falls in, and a hash of its symbols."""
     raw = F.translate(F.substring(text, span["start"] + 1, span["end"] - span["start"]), "-_", "+/")
 
     def judged(x: Column) -> Column:
         p = F.when((x["base"] > 10) & _looks_random(x), _evenness(x)).otherwise(1.0)
-        step = F.least(F.floor(-4 * F.log10(F.greatest(p, F.lit(1e-12)))), F.lit(_P_STEPS)).cast("int")
+        step = F.floor(-4 * F.log10(F.greatest(p, F.lit(_LEAST_P)))).cast("int")
         group = x["base"] * 1000 + F.least(F.floor(F.length(x["shown"]) / LENGTH_CLASS), F.lit(40))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(3).alias("kind"),
-                        group.cast("int").alias("group"), step.alias("step"))
+                        group.cast("int").alias("group"), step.alias("step"), F.xxhash64(x["shown"]).alias("value"))
 
     return _let(_let(raw, _encoding), judged)
 
@@ -155,18 +157,19 @@ def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
 def accepted_steps(candidates: DataFrame, false_share: float) -> dict[int, int]:
     """The smallest step of -4 log10(p) to accept in each class.
 
-    ``candidates`` has a row for each string: group, step.  Only counts for
-    each class and step are gathered, a table whose size is fixed.
+    ``candidates`` has a row for each occurrence of a string: group, step,
+    value.  Equal values count once.  Only counts for each class and step are
+    gathered, a table whose size has a fixed bound.
     """
-    counts: dict[int, list[int]] = {}
-    for row in candidates.groupBy("group", "step").count().collect():
-        counts.setdefault(row["group"], [0] * (_P_STEPS + 1))[row["step"]] = row["count"]
+    counts: dict[int, dict[int, int]] = {}
+    for row in candidates.groupBy("group", "step").agg(F.count_distinct("value").alias("strings")).collect():
+        counts.setdefault(row["group"], {})[row["step"]] = row["strings"]
     accepted = {}
     for group, by_step in counts.items():
-        total, found = sum(by_step), 0
-        for step in range(_P_STEPS, 0, -1):
+        total, found = sum(by_step.values()), 0
+        for step in sorted(by_step.keys() - {0}, reverse=True):
             found += by_step[step]
-            if found and total * 10 ** (-step / 4) <= false_share * found:
+            if total * 10 ** (-step / 4) <= false_share * found:
                 accepted[group] = step
     return accepted
 
@@ -181,7 +184,7 @@ def find_secrets(docs: DataFrame, out_col: str = "secrets", false_share: float =
     """
     accepted = accepted_steps(
         _with_spans(docs.select(F.col(text_col).alias("text")), "text")
-        .select(F.explode("_tested").alias("c")).select("c.group", "c.step"), false_share)
+        .select(F.explode("_tested").alias("c")).select("c.group", "c.step", "c.value"), false_share)
     limits = F.create_map(*[F.lit(x) for pair in (accepted or {0: 0}).items() for x in pair])
     more = F.transform(
         F.filter("_tested", lambda c: c["step"] >= F.try_element_at(limits, c["group"])),

@@ -156,6 +156,19 @@ def test_secrets_are_found_and_redacted(spark):
     assert rows[0][2] == "é [secret]\" end" and rows[3][2] == "see [secret] there" and rows[4][2] is None
 
 
+def test_common_strings_hide_no_keys(spark):
+    rng = random.Random(5)
+    short, long = ("".join(rng.choices(secrets.ALPHABET, k=k)) for k in (28, 64))
+    repeated = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("the-harbour-and-the-river").alias("text"))
+    # Distinct strings of the long key's class, too many for a chance of one in ten million.
+    distinct = spark.range(150_000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit("the-annual-report-about-the-harbour-and-the-river-there-"), F.lpad(F.col("id").cast("string"), 8, "0")).alias("text"))
+    for key, others in ((short, repeated), (long, distinct)):
+        table = others.unionByName(spark.createDataFrame([(-1, f"see {key} there")], "doc_id long, text string"))
+        found = secrets.find_secrets(table).filter(F.size("secrets") > 0).select("doc_id", secrets.span_list(F.col("secrets")))
+        assert [tuple(r) for r in found.collect()] == [(-1, f"random:4:{4 + len(key)}")]
+
+
 def test_licences_follow_ordered_rules(spark):
     mit = [licences.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-as-is")]
     wrapped = ". ".join(mit).replace("software and", "software\nand") + "."
