@@ -40,8 +40,13 @@ SENTENCES = {
                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
                   "any later version",
     "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                  "published by the Free Software Foundation; either version 2 of the License, or (at your option) "
+                  "published by the Free Software Foundation, either version 2 of the License, or (at your option) "
                   "any later version",
+    # The same terms with a semicolon, which ends a sentence.
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                 "published by the Free Software Foundation",
+    "version2-or-later": "either version 2 of the License, or (at your option) any later version",
+    "version3-or-later": "either version 3 of the License, or (at your option) any later version",
     "ccbync-short": "Licensed under CC BY-NC 4.0",
     "ccby-short": "Licensed under CC BY 4.0",
     "ccby-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -62,7 +67,9 @@ RULES = [
     ("GPL-3.0", ["gpl3-short"]),
     ("GPL-2.0", ["gpl2-short"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-terms"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-terms", "version3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-terms"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "version2-or-later"]),
     ("CC-BY-NC-4.0", ["ccbync-short"]),
     ("CC-BY-4.0", ["ccby-short"]),
     ("CC-BY-4.0", ["ccby-long"]),

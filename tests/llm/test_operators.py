@@ -178,6 +178,32 @@ def test_licences_follow_ordered_rules(spark):
     assert [r.licences for r in rows] == [["MIT"], [], ["MIT"], [], []]
 
 
+GPL = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+
+# Notices as their publishers word and wrap them.
+NOTICES = [
+    ("GPL-2.0-or-later", GPL),
+    ("GPL-2.0-or-later", GPL.replace("Foundation;", "Foundation,")),
+    ("GPL-3.0-or-later", GPL.replace("version 2", "version 3")),
+    ("GPL-3.0-or-later", GPL.replace("version 2", "version 3").replace("software;", "software:").replace("Foundation;", "Foundation,")),
+]
+
+
+def test_published_notices_are_recognised(spark):
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(NOTICES)], "doc_id long, text string")
+    rows = licences.find_licences(table).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [[name] for name, _ in NOTICES]
+
+
+def test_every_known_sentence_can_be_found(spark):
+    table = spark.createDataFrame(list(licences.SENTENCES.items()), "doc_id string, text string")
+    rows = licences.find_licences(table).collect()
+    assert [r for r in rows if r.sentences != [r.doc_id]] == []
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     def text(good):
