@@ -18,6 +18,9 @@ SENTENCES = {
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    # The same with the address in a paragraph of its own.
+    "apache-obtain": "You may obtain a copy of the License at",
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "apache-as-is": "Unless required by applicable law or agreed to in writing, software distributed under the "
                     'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
                     "either express or implied",
@@ -61,6 +64,7 @@ RULES = [
     ("Apache-2.0", ["apache-short"]),
     ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-comply", "apache-copy", "apache-as-is"]),
+    ("Apache-2.0", ["apache-comply", "apache-obtain", "apache-address", "apache-as-is"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is"]),
@@ -78,6 +82,8 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
+SENTENCE_END = r"(?<=[.!?;:])\s+|\n[^\p{L}\p{N}\n]*\n"
+
 
 def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
@@ -90,8 +96,10 @@ def _plain(text: str) -> str:
 def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences in ``text``, in order.
 
-    Sentences end at punctuation before white space, and may be wrapped over
-    lines; where one is unknown as a whole, its single lines are looked up.
+    Sentences end at punctuation before white space and at lines without
+    letters and digits, such as blank ones or those of a comment's frame.  They
+    may be wrapped over lines; where one is unknown as a whole, its single
+    lines are looked up.
     """
     parts = {_plain(sentence): name for name, sentence in sentences.items()}
     known = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
@@ -107,7 +115,7 @@ def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
                 .when(F.contains(sentence, F.lit("\n")), lines)
                 .otherwise(F.array().cast("array<string>")))
 
-    return F.flatten(F.transform(F.split(text, "(?<=[.!?;:])\\s+"), of_sentence))
+    return F.flatten(F.transform(F.split(text, SENTENCE_END), of_sentence))
 
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,

@@ -1,7 +1,7 @@
 """Operators for training text against plain Python versions.
 
-All texts are made up for the tests, including what looks like keys,
-passwords and mail.
+All texts but the licence notices are made up for the tests, including what
+looks like keys, passwords and mail.
 """
 
 from __future__ import annotations
@@ -183,12 +183,55 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or
 (at your option) any later version."""
 
+MIT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+APACHE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
 # Notices as their publishers word and wrap them.
 NOTICES = [
     ("GPL-2.0-or-later", GPL),
     ("GPL-2.0-or-later", GPL.replace("Foundation;", "Foundation,")),
     ("GPL-3.0-or-later", GPL.replace("version 2", "version 3")),
     ("GPL-3.0-or-later", GPL.replace("version 2", "version 3").replace("software;", "software:").replace("Foundation;", "Foundation,")),
+    ("MIT", MIT),
+    ("MIT", "/*\n" + re.sub("^", " * ", MIT, flags=re.M) + "\n */"),
+    ("MIT", MIT.replace("\n", "\r\n")),
+    ("Apache-2.0", APACHE),
+    ("Apache-2.0", APACHE[APACHE.index("you may not"):]),
 ]
 
 
