@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larkspur.llm import dedup, licences, near_duplicates, neighbours, packing, quality, quotations, secrets
 from larkspur.llm import token_counts, token_ids
 from larkspur.llm.encoding import TokenizerFile
@@ -145,6 +146,18 @@ def test_rows_with_one_id_connect_their_texts(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in found if r.component_id) == [(0, 7), (3, 3), (4, 3), (5, 3), (5, 3), (7, 7)]
 
 
+def test_rows_are_dropped_one_by_one(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    schema = "doc_id long, text string"
+    copies = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d), (None, "other")]
+    left = corpus_pipeline.drop_copies(spark, spark.createDataFrame(copies, schema), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(
+        [(1, a), (2, b), (3, c), (None, d), (None, "other")], key=str)
+    near = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, c + " end"), (None, d), (None, d + " end")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(near, schema), "")
+    assert sorted((r.doc_id or 0, r.text[0]) for r in left.collect()) == [(0, "d"), (1, "a"), (2, "b"), (3, "c")]
+
+
 def test_secrets_are_found_and_redacted(spark):
     key = "Zk3vQ9xT1bLw7RfYp2HsN8dJc5UgAe0MiXo4KtBV"
     texts = [f"é token = \"{'0af3' * 10}\" end", "password: short", "AKIA" + "Q7" * 8, f"see {key} there", None, "",
