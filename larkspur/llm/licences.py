@@ -12,6 +12,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU_TERMS = ("you can redistribute it and/or modify it under the terms of the GNU {} General Public License as "
+              "published by the Free Software Foundation")
+_LATER = "either version {} of the License, or (at your option) any later version"
+
 # Sentences of public licences and notices, by identifier.
 SENTENCES = {
     "apache-short": "Licensed under the Apache License, Version 2.0",
@@ -50,6 +54,31 @@ SENTENCES = {
                  "published by the Free Software Foundation",
     "version2-or-later": "either version 2 of the License, or (at your option) any later version",
     "version3-or-later": "either version 3 of the License, or (at your option) any later version",
+    "lgpl-terms": _GNU_TERMS.format("Lesser"),
+    "lgpl21-terms": f"{_GNU_TERMS}, {_LATER}".format("Lesser", "2.1"),
+    "lgpl3-terms": f"{_GNU_TERMS}, {_LATER}".format("Lesser", "3"),
+    "agpl-terms": _GNU_TERMS.format("Affero"),
+    "agpl3-terms": f"{_GNU_TERMS}, {_LATER}".format("Affero", "3"),
+    "version2.1-or-later": _LATER.format("2.1"),
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                 "provided that the following conditions are met",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "
+                  "and the following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                  "and the following disclaimer in the documentation and/or other materials provided with the "
+                  "distribution",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                 "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                 "in all copies",
+    "isc-grant-old": "Permission to use, copy, modify, and distribute this software for any purpose with or without "
+                     "fee is hereby granted, provided that the above copyright notice and this permission notice "
+                     "appear in all copies",
+    # The version behind "v." is a sentence of its own; the address repeats it.
+    "mpl-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl2-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at "
+                 "https://mozilla.org/MPL/2.0/",
+    "mpl2-copy-http": "If a copy of the MPL was not distributed with this file, You can obtain one at "
+                      "http://mozilla.org/MPL/2.0/",
     "ccbync-short": "Licensed under CC BY-NC 4.0",
     "ccby-short": "Licensed under CC BY 4.0",
     "ccby-long": "This work is licensed under a Creative Commons Attribution 4.0 International License",
@@ -74,6 +103,18 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-free", "gpl-terms", "version3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl2-terms"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "version2-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl21-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-terms"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "version3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-terms"]),
+    ("AGPL-3.0-or-later", ["agpl-terms", "version3-or-later"]),
+    # The clause on names, which tells the BSD licences apart, is worded differently by each holder.
+    ("BSD", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-old"]),
+    ("MPL-2.0", ["mpl-subject", "mpl2-copy"]),
+    ("MPL-2.0", ["mpl-subject", "mpl2-copy-http"]),
     ("CC-BY-NC-4.0", ["ccbync-short"]),
     ("CC-BY-4.0", ["ccby-short"]),
     ("CC-BY-4.0", ["ccby-long"]),

@@ -234,6 +234,35 @@ See the License for the specific language governing permissions and
 limitations under the License.
 """
 
+BSD = """Copyright (c) 2020, A. Writer
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+ISC = """Copyright (c) 2020, A. Writer
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+
 # Notices as their publishers word and wrap them.
 NOTICES = [
     ("GPL-2.0-or-later", GPL),
@@ -244,6 +273,14 @@ NOTICES = [
     ("MIT", "/*\n" + re.sub("^", " * ", MIT, flags=re.M) + "\n */"),
     ("MIT", MIT.replace("\n", "\r\n")),
     ("Apache-2.0", APACHE),
+    ("BSD", BSD),
+    ("ISC", ISC),
+    ("ISC", ISC.replace("and/or", "and")),
+    ("MPL-2.0", MPL),
+    ("MPL-2.0", MPL.replace("https", "http")),
+    ("LGPL-2.1-or-later", GPL.replace("program", "library").replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")),
+    ("LGPL-3.0-or-later", GPL.replace("GNU", "GNU Lesser").replace("Foundation; either version 2", "Foundation, either version 3")),
+    ("AGPL-3.0-or-later", GPL.replace("GNU", "GNU Affero").replace("Foundation; either version 2", "Foundation, either version 3")),
     ("Apache-2.0", APACHE[APACHE.index("you may not"):]),
 ]
 
