@@ -2,8 +2,10 @@
 
 Quoted lines start with one '>' for each level.  A quoted passage is hashed
 without case, punctuation and line breaks, and joined to the earliest message
-that wrote it.  The message answers that one, or, if its original is missing,
-the next older one quoted in it.  Following the answers up gives each message
+that wrote it.  Where only a part of a message is quoted, its paragraphs and
+lines are looked up too; they count if a single message wrote them, since
+greetings and the like do not tell which one is meant.  The message answers
+the one found, or, if its original is missing, the next older one quoted in it.  Following the answers up gives each message
 its conversation and its depth there.
 """
 
@@ -22,6 +24,7 @@ from larkspur.session import written
 
 _MARKS = re.compile(r"(?:>[ \t]?)+")
 _WORDS = re.compile(r"\w+")
+_BLANK_LINES = re.compile(r"\n\s*\n")
 
 
 def parse_quotes(text: str) -> list[tuple[int, str]]:
@@ -42,18 +45,29 @@ def passage_key(passage: str) -> bytes | None:
     return hashlib.blake2b(words.encode("utf-8"), digest_size=16).digest() if words else None
 
 
+def pieces(passage: str) -> list[str]:
+    """The paragraphs of a passage, then its lines."""
+    return [*_BLANK_LINES.split(passage), *passage.split("\n")]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = pa.list_(pa.struct([("level", pa.int32()), ("key", pa.binary())]))
+    kinds = pa.list_(pa.struct([("level", pa.int32()), ("key", pa.binary()), ("part", pa.bool_())]))
     for batch in batches:
         own, keys = [], []
         for text in batch.column("text"):
             parts = parse_quotes(text.as_py() or "")
             mine = [passage for level, passage in parts if level == 0]
             own.append("\n".join(mine).strip())
-            # The whole of the own text may be quoted, or one passage or paragraph of it.
-            pieces = {passage_key(p) for p in [own[-1], *mine, *own[-1].split("\n")]}
-            quoted = [(level, passage_key(p)) for level, p in parts if level]
-            keys.append([{"level": n, "key": k} for n, k in [*((0, p) for p in pieces), *quoted] if k])
+            # The whole of the own text may be quoted, or one passage, paragraph or line of it.
+            written_here = {(0, passage_key(p)): False for p in [own[-1], *mine, *pieces(own[-1])]}
+            # Whole passages come first, and are not repeated as their own parts.
+            quoted = {(level, passage_key(p)): False for level, p in parts if level}
+            for level, passage in parts:
+                if level and "\n" in passage:
+                    for piece in pieces(passage):
+                        quoted.setdefault((level, passage_key(piece)), True)
+            keys.append([{"level": n, "key": k, "part": part}
+                         for (n, k), part in (written_here | quoted).items() if k])
         yield pa.RecordBatch.from_arrays(
             [*batch.select(["scope", "sent", "id"]).columns, pa.array(own), pa.array(keys, kinds)],
             ["scope", "sent", "id", "own_text", "passages"])
@@ -82,13 +96,15 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
             .groupBy("id").agg(F.min(F.struct("text", "scope", "sent")).alias("m"))
             .select("m.scope", "m.sent", "id", "m.text"))
     parsed = written(spark, rows.mapInArrow(_parse, (
-        "scope string, sent long, id long, own_text string, passages array<struct<level:int,key:binary>>")),
+        "scope string, sent long, id long, own_text string, passages array<struct<level:int,key:binary,part:boolean>>")),
         "quotations")
     passages = parsed.select("scope", "sent", "id", F.posexplode("passages").alias("place", "p")).select(
-        "scope", "sent", "id", "place", "p.level", "p.key")
-    originals = (passages.filter("level = 0").groupBy("scope", "key").agg(F.min(F.struct("sent", "id")).alias("o"))
-                 .select("scope", "key", F.col("o.sent").alias("o_sent"), F.col("o.id").alias("o_id")))
-    answers = (passages.filter("level > 0").join(originals, ["scope", "key"]).filter("o_sent < sent")
+        "scope", "sent", "id", "place", "p.level", "p.key", "p.part")
+    originals = (passages.filter("level = 0").groupBy("scope", "key").agg(
+        F.min(F.struct("sent", "id")).alias("o"), F.count("*").alias("writers"))
+                 .select("scope", "key", "writers", F.col("o.sent").alias("o_sent"), F.col("o.id").alias("o_id")))
+    answers = (passages.filter("level > 0").join(originals, ["scope", "key"])
+               .filter("o_sent < sent AND (writers = 1 OR NOT part)")
                .groupBy("id").agg(F.min(F.struct("level", "place", "o_id")).alias("first"))
                .select("id", F.col("first.o_id").alias("answers")))
     tree = parsed.select("id", "sent", "own_text").join(answers, "id", "left")

@@ -336,6 +336,16 @@ def test_quotes_rebuild_the_conversation(spark):
                    4: (1, 3, 2, 2, "Too late?"), 5: (5, 0, 0, None, ""), 6: (6, 0, 0, None, "Hello")}
 
 
+def test_quoted_parts_find_their_message(spark):
+    first = "Hello,\nthe boat leaves at nine\nfrom the old pier.\n\nBring a coat.\nBring some food."
+    rows = [(1, 10, first), (2, 20, "> the boat leaves at nine\n> from the old pier.\nI will come."),
+            (3, 30, "> Bring a coat.\n> from the old pier.\nWhich one?"), (4, 40, "Hello,\nsomething else"),
+            (5, 50, "> Hello,\n> a lost message\nWhat was that?"),
+            (6, 60, "> Hello, the boat leaves\n> at nine from the old pier.\n>\n> Bring a coat. Bring\n> some food.\nYes.")]
+    result = quotations.link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string"))
+    assert {r.message_id: r.answers for r in result.collect()} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: 1}
+
+
 def test_empty_tables(spark, tokenizer):
     none = spark.createDataFrame([], "doc_id long, text string")
     for result in (dedup.find_copies(none), near_duplicates.near_duplicates(none), licences.find_licences(none),
