@@ -41,7 +41,7 @@ def ad_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     ads = ad_texts(spark, base_dir).where(F.col("text").isNotNull()) \
         .withColumn("accepted", (F.col("label") == 1).cast("double"))
     train, test = train_test_split(ads, "ad_id", SPLIT_SEED, TEST_FRACTION)
-    fitted = fit_text_classifier(train, "text", "accepted")
+    fitted = fit_text_classifier(train, "ad_id", "text", "accepted")
     folder = job_folder(spark, "ad_text_classifier", base_dir, str(SPLIT_SEED))
     fitted.model.write().overwrite().save(f"{folder}/model")
     scored = score_texts(fitted.model, test, "text") \

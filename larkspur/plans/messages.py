@@ -258,7 +258,7 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = valid_corpus(spark, base_dir).withColumn(
         "is_spam", (F.col("label") == F.lit("spam")).cast("double"))
     train, test = train_test_split(corpus, "msg_id", SPLIT_SEED, TEST_FRACTION)
-    fitted = fit_text_classifier(train, "text", "is_spam")
+    fitted = fit_text_classifier(train, "msg_id", "text", "is_spam")
     folder = classifier_folder(spark, base_dir)
     fitted.model.write().overwrite().save(f"{folder}/model")
     scored = score_texts(fitted.model, test, "text").withColumn(
