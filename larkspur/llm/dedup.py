@@ -5,8 +5,9 @@ text, the text's length, its id and the file it lies in.  A streaming
 aggregation keeps, for each digest, the fingerprint of the document to keep
 and a count.
 Its state lives on disk (RocksDB) and has no watermark, so a copy is found
-however late it comes.  Texts that share a digest are compared in full before
-any document counts as a copy.
+however late it comes.  Texts of one call that share a digest are compared in
+full before any document counts as a copy; those of earlier calls are known by
+their digest only.
 """
 
 from __future__ import annotations
@@ -98,9 +99,9 @@ def find_copies(docs: DataFrame, state_dir: str | None = None, id_col: str = "do
     original text, then the smallest id), group_size, kept, text_sha256.
     With ``state_dir`` earlier documents count too, and may be the ones to
     keep.  Null and empty texts are equal to each other.  An empty table gives
-    no rows.  If an id repeats, all its rows are marked alike.  Two texts with
-    one digest that differ raise an error instead of losing one.  Other
-    columns are ignored.
+    no rows.  If an id repeats, all its rows are marked alike.  Two texts of
+    this call with one digest that differ raise an error instead of losing
+    one; texts of earlier calls are not read again.  Other columns are ignored.
     """
     spark = docs.sparkSession
     seen = written(spark, fingerprints(docs, id_col, text_col), "fingerprints")
