@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.plans import (
     ads,
+    baskets,
+    buyers,
     intrusion,
     messages,
     passengers,
+    prices,
+    recommendations,
     regressions,
     segments,
     ships,
     shop,
     survey,
+    traffic,
 )
 from larkspur.sources import ingest
 from larkspur.streaming import events as streams
@@ -23,8 +28,8 @@ from larkspur.streaming import scoring
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [shop, segments, intrusion, regressions, ships, ads, messages, passengers, survey,
-            ingest, streams, scoring]
+_MODULES = [shop, prices, traffic, buyers, baskets, recommendations, segments, intrusion, regressions,
+            ships, ads, messages, passengers, survey, ingest, streams, scoring]
 
 
 def reports() -> dict[str, Report]:

@@ -12,6 +12,7 @@ import atexit
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,15 +81,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable output folder for ``job`` run on ``inputs``.
-
-    The same job over the same inputs always maps to the same folder, so a
-    rerun overwrites its earlier output instead of adding to it.
-    """
+    """The folder of ``job`` for ``inputs``, which holds its runs or tables that are written once."""
     key = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/larkspur/v{LAYOUT_VERSION}/{job}/{key}"
 
 
+def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new output folder for one run of ``job`` on ``inputs``.
+
+    Results of earlier runs stay as they are for whoever still reads them.
+    ``latest_run`` finds the newest folder.
+    """
+    run = f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{job_folder(spark, job, *inputs)}/{run}"
+
+
+def latest_run(spark: SparkSession, last_table: str, job: str, *inputs: str) -> str | None:
+    """The newest folder of ``job`` on ``inputs`` in which ``last_table`` is complete."""
+    folder = job_folder(spark, job, *inputs)
+    runs = sorted((name for name in folder_names(spark, folder) if name.startswith("run=")), reverse=True)
+    return next((f"{folder}/{run}" for run in runs if is_complete(spark, f"{folder}/{run}/{last_table}")), None)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
