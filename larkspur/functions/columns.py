@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Event codes used in packed event sequences; anything else (or null) is -1.
 EVENT_CODES = {"view": 0, "cart": 1, "remove_from_cart": 2, "purchase": 3}
 
-# Money is summed as a decimal with this scale so totals are exact and do not
+# Measurements are averaged as a decimal with this scale, so the result does not
 # depend on the order in which partitions are combined.
-MONEY_DECIMAL = "decimal(26,8)"
+MEASURE_DECIMAL = "decimal(26,8)"
 
 _BUCKETS = 10_000
 
@@ -76,13 +76,13 @@ def decimal_number(text: str | Column) -> Column:
 
 
 def money_sum(value: str | Column) -> Column:
-    """Exact sum of a money column, returned as a double (null when no values)."""
+    """Sum of a money column in double precision, whatever its scale (null when no values)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v.cast(MONEY_DECIMAL)).cast("double")
+    return F.sum(v.cast("double"))
 
 
 def money_avg(value: str | Column) -> Column:
-    """Mean of a money column from its exact sum and count (null when no values)."""
+    """Mean of a money column (null when no values)."""
     v = F.col(value) if isinstance(value, str) else value
     return F.try_divide(money_sum(v), F.count(v).cast("double"))
 
@@ -107,9 +107,11 @@ def exact_mean(value: str | Column) -> Column:
     For measurements recorded with a few decimals the sum is exact, so the
     mean does not depend on how rows are split over partitions.
     """
-    return money_avg(value)
+    v = F.col(value) if isinstance(value, str) else value
+    return F.try_divide(exact_total(v), F.count(v).cast("double"))
 
 
 def exact_total(value: str | Column) -> Column:
     """Exact sum of a column of decimal-valued numbers, as a double."""
-    return money_sum(value)
+    v = F.col(value) if isinstance(value, str) else value
+    return F.sum(v.cast(MEASURE_DECIMAL)).cast("double")

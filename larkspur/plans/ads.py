@@ -9,7 +9,7 @@ from larkspur.functions.columns import text_length
 from larkspur.models.classification import binary_outcomes
 from larkspur.models.text import fit_text_classifier, score_texts
 from larkspur.operators.split import train_test_split
-from larkspur.session import job_folder
+from larkspur.session import run_folder
 from larkspur.sources.tables import read_table
 
 SPLIT_SEED = 777
@@ -42,14 +42,14 @@ def ad_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("accepted", (F.col("label") == 1).cast("double"))
     train, test = train_test_split(ads, "ad_id", SPLIT_SEED, TEST_FRACTION)
     fitted = fit_text_classifier(train, "ad_id", "text", "accepted")
-    folder = job_folder(spark, "ad_text_classifier", base_dir, str(SPLIT_SEED))
-    fitted.model.write().overwrite().save(f"{folder}/model")
+    folder = run_folder(spark, "ad_text_classifier", base_dir, str(SPLIT_SEED))
+    fitted.model.save(f"{folder}/model")
     scored = score_texts(fitted.model, test, "text") \
         .select("ad_id", "label", (F.col("probability") > F.lit(0.5)).alias("predicted_accept"))
-    scored.write.mode("overwrite").parquet(f"{folder}/test_predictions")
+    scored.write.parquet(f"{folder}/test_predictions")
     preds = spark.read.parquet(f"{folder}/test_predictions")
     report = binary_outcomes(preds, F.col("label") == 1, F.col("predicted_accept"))
-    report.write.mode("overwrite").parquet(f"{folder}/report")
+    report.write.parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
 

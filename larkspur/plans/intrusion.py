@@ -14,7 +14,7 @@ from larkspur.models.clustering import compare_k, fit_kmeans
 from larkspur.operators.profile import describe_columns
 from larkspur.operators.tables import complete_rows
 from larkspur.operators.scaling import scale_columns
-from larkspur.session import input_fingerprint, is_complete, job_folder, table_path
+from larkspur.session import input_fingerprint, latest_run, run_folder, table_path
 from larkspur.sources.tables import read_table
 
 MEASURES = ["connection_minutes", "bytes_transferred", "kali_trace_used",
@@ -67,9 +67,9 @@ def _cluster(spark: SparkSession, base_dir: str, k: int):
     return fit_kmeans(points, ["session_id"], SCALED, k, seed=SEED)
 
 
-def _clusters_folder(spark: SparkSession, base_dir: str, k: int) -> str:
+def _clusters_job(spark: SparkSession, base_dir: str, k: int) -> tuple[str, ...]:
     source = input_fingerprint(spark, table_path(base_dir, "net_sessions"))
-    return f"{job_folder(spark, 'intrusion_clusters', source, str(k), str(SEED))}/clusters"
+    return "intrusion_clusters", source, str(k), str(SEED)
 
 
 def intrusion_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
@@ -79,15 +79,15 @@ def intrusion_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFr
     is a stable table rather than a plan that would refit on every action.
     """
     clustering = _cluster(spark, base_dir, k)
-    out = _clusters_folder(spark, base_dir, k)
-    clustering.assignments.select("session_id", "cluster").write.mode("overwrite").parquet(out)
+    out = f"{run_folder(spark, *_clusters_job(spark, base_dir, k))}/clusters"
+    clustering.assignments.select("session_id", "cluster").write.parquet(out)
     return spark.read.parquet(out)
 
 
 def stored_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """The written assignment for this input, clustering first when there is none."""
-    out = _clusters_folder(spark, base_dir, k)
-    return spark.read.parquet(out) if is_complete(spark, out) else intrusion_clusters(spark, base_dir, k)
+    folder = latest_run(spark, "clusters", *_clusters_job(spark, base_dir, k))
+    return spark.read.parquet(f"{folder}/clusters") if folder else intrusion_clusters(spark, base_dir, k)
 
 
 def intrusion_k_comparison(spark: SparkSession, base_dir: str, ks=(2, 3)) -> DataFrame:

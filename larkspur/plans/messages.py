@@ -25,7 +25,14 @@ from larkspur.models.text import (
     vocabulary,
 )
 from larkspur.operators.split import split_label, train_test_split
-from larkspur.session import input_fingerprint, job_folder, materialized, table_path
+from larkspur.session import (
+    input_fingerprint,
+    job_folder,
+    latest_run,
+    materialized,
+    run_folder,
+    table_path,
+)
 from larkspur.sources.csv import read_delimited_headerless, write_csv_headerless
 from larkspur.sources.ingest import valid_messages
 from larkspur.sources.tables import read_table
@@ -242,10 +249,18 @@ FROM sms_messages
 """
 
 
-def classifier_folder(spark: SparkSession, base_dir: str) -> str:
-    """Where the spam model for this corpus (identified by its files) is written."""
+def _classifier_job(spark: SparkSession, base_dir: str) -> tuple[str, ...]:
+    """Job and inputs of the spam model; the corpus is identified by its files."""
     source = input_fingerprint(spark, table_path(base_dir, "sms_messages"))
-    return job_folder(spark, "spam_classifier", source, str(SPLIT_SEED))
+    return "spam_classifier", source, str(SPLIT_SEED)
+
+
+def classifier_folder(spark: SparkSession, base_dir: str) -> str:
+    """The folder with the newest spam model for this corpus, which is trained if there is none."""
+    job = _classifier_job(spark, base_dir)
+    if latest_run(spark, "report", *job) is None:
+        spam_classifier(spark, base_dir)
+    return latest_run(spark, "report", *job)
 
 
 def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,16 +274,16 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
         "is_spam", (F.col("label") == F.lit("spam")).cast("double"))
     train, test = train_test_split(corpus, "msg_id", SPLIT_SEED, TEST_FRACTION)
     fitted = fit_text_classifier(train, "msg_id", "text", "is_spam")
-    folder = classifier_folder(spark, base_dir)
-    fitted.model.write().overwrite().save(f"{folder}/model")
+    folder = run_folder(spark, *_classifier_job(spark, base_dir))
+    fitted.model.save(f"{folder}/model")
     scored = score_texts(fitted.model, test, "text").withColumn(
         "predicted_spam", F.col("probability") > F.lit(0.5))
     scored.select("msg_id", "label", "probability", "predicted_spam") \
-        .write.mode("overwrite").parquet(f"{folder}/test_predictions")
+        .write.parquet(f"{folder}/test_predictions")
     preds = spark.read.parquet(f"{folder}/test_predictions")
     report = binary_outcomes(preds, F.col("label") == F.lit("spam"), F.col("predicted_spam"),
                              ("true_spam", "false_spam", "missed_spam", "true_ham"))
-    report.write.mode("overwrite").parquet(f"{folder}/report")
+    report.write.parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
 
@@ -284,10 +299,9 @@ def tsv_corpus_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Texts with tabs, quotes or line breaks are quoted by the writer; the
     reader parses quoted line breaks (``multiLine``), one file per task.
-    Nulls are written as ``\\N``, so empty texts come back empty (a text
-    that is literally ``\\N`` would come back null).
+    Nulls are written as ``\\N``, so empty texts come back empty.
     """
-    folder = f"{job_folder(spark, 'tsv_corpus_read', base_dir)}/tsv"
+    folder = f"{run_folder(spark, 'tsv_corpus_read', base_dir)}/tsv"
     write_csv_headerless(messages(spark, base_dir).select("label", "text"), folder, sep="\t",
                          null_marker=NULL_MARKER)
     return read_delimited_headerless(spark, folder, TSV_SCHEMA.fieldNames(), sep="\t",

@@ -16,7 +16,7 @@ from larkspur.models.encoding import add_indicators, category_codes, collect_lev
 from larkspur.models.regression import assemble
 from larkspur.operators.split import train_test_split
 from larkspur.operators.tables import drop_incomplete, fill_by_column
-from larkspur.session import job_folder
+from larkspur.session import run_folder
 from larkspur.sources.tables import read_table
 
 MODEL_COLUMNS = ["passenger_id", "survived", "pclass", "sex", "age", "sibsp", "parch", "fare",
@@ -143,13 +143,13 @@ def passenger_survival_classifier(spark: SparkSession, base_dir: str, seed: int
     scored = positive_probability(model.transform(assemble(test_design, order)))
     scored = scored.withColumn("predicted", predicted_class())
     cells = confusion_cells(scored, "survived", "predicted")
-    out = f"{job_folder(spark, 'passenger_survival_classifier', base_dir, str(seed), str(codes_on_all_rows))}/confusion"
+    out = f"{run_folder(spark, 'passenger_survival_classifier', base_dir, str(seed), str(codes_on_all_rows))}/confusion"
     actual_total = F.sum("row_count").over(_by("actual"))
     predicted_total = F.sum("row_count").over(_by("predicted"))
     cells.select("actual", "predicted", "row_count",
                  actual_total.cast("bigint").alias("actual_total"),
                  predicted_total.cast("bigint").alias("predicted_total")) \
-        .write.mode("overwrite").parquet(out)
+        .write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -16,7 +16,7 @@ from larkspur.operators.behavior import top_category_ranks, user_features
 from larkspur.operators.profile import count_by_keys, distinct_counts, distinct_values
 from larkspur.operators.ranking import frequency_ranking, top_values
 from larkspur.operators.sequences import array_shape, flatten_steps, pack_sequences
-from larkspur.session import job_folder, table_path
+from larkspur.session import run_folder, table_path
 from larkspur.sources.tables import read_table
 
 FEATURE_COLUMNS = ["view_count", "cart_count", "brand1_count", "brand2_count",
@@ -38,16 +38,16 @@ def user_behaviour_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per non-null user: view and cart counts, counts for the five
     most frequent brands, and exact total and mean price (0 when none).
 
-    The job writes the feature table and the brand behind each rank to its
+    The job writes the feature table and the brand behind each rank to a new
     folder and returns the written table.
     """
     events = shop_events(spark, base_dir)
     known = events.where(F.col("user_id").isNotNull())
-    folder = job_folder(spark, "user_behaviour_features", table_path(base_dir, "shop_events"))
-    top_category_ranks(known, "brand", 5).write.mode("overwrite").parquet(f"{folder}/brand_ranks")
+    folder = run_folder(spark, "user_behaviour_features", table_path(base_dir, "shop_events"))
+    top_category_ranks(known, "brand", 5).write.parquet(f"{folder}/brand_ranks")
     ranks = spark.read.parquet(f"{folder}/brand_ranks")
     features = user_features(events, top_ranks=ranks).select("user_id", *FEATURE_COLUMNS)
-    features.write.mode("overwrite").parquet(f"{folder}/features")
+    features.write.parquet(f"{folder}/features")
     return spark.read.parquet(f"{folder}/features")
 
 

@@ -22,7 +22,7 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Part of every job folder name.  Raise it whenever a job changes the layout
 # of what it writes, so a new layout never resumes state or reuses tables
 # written by an older one.
-LAYOUT_VERSION = "6"
+LAYOUT_VERSION = "7"
 
 
 def build_session(master: str = "local[*]", app: str = "larkspur",

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.functions.columns import MONEY_DECIMAL, utc_hour_start
+from larkspur.functions.columns import money_sum, utc_hour_start
 from larkspur.session import (
     folder_names,
     input_fingerprint,
@@ -163,7 +163,7 @@ def stream_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ACTIVITY_SCHEMA = ("user_id bigint, event_count bigint, view_count bigint, cart_count bigint, "
-                   "purchase_count bigint, total_price decimal(38,8), first_event_time timestamp, "
+                   "purchase_count bigint, total_price double, first_event_time timestamp, "
                    "last_event_time timestamp")
 
 
@@ -175,8 +175,7 @@ def batch_activity(events: DataFrame) -> DataFrame:
         F.count_if(t == "view").alias("view_count"),
         F.count_if(t == "cart").alias("cart_count"),
         F.count_if(t == "purchase").alias("purchase_count"),
-        F.coalesce(F.sum(F.col("price").cast(MONEY_DECIMAL)), F.lit(0))
-        .cast("decimal(38,8)").alias("total_price"),
+        F.coalesce(money_sum("price"), F.lit(0.0)).alias("total_price"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"))
 
@@ -187,7 +186,7 @@ def upsert_activity(current: DataFrame, batch: DataFrame) -> DataFrame:
     return both.groupBy("user_id").agg(
         F.sum("event_count").alias("event_count"), F.sum("view_count").alias("view_count"),
         F.sum("cart_count").alias("cart_count"), F.sum("purchase_count").alias("purchase_count"),
-        F.sum("total_price").cast("decimal(38,8)").alias("total_price"),
+        F.sum("total_price").alias("total_price"),
         F.min("first_event_time").alias("first_event_time"),
         F.max("last_event_time").alias("last_event_time"))
 
