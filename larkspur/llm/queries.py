@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm import (
+    alignment,
     dedup,
+    fill_middle,
     licences,
     near_duplicates,
     neighbours,
@@ -21,11 +23,13 @@ from larkspur.llm import (
     secrets,
     token_counts,
     token_ids,
+    warc,
 )
 from larkspur.llm.encoding import TokenizerFile
-from larkspur.session import table_path
+from larkspur.session import scratch_folder, table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -97,3 +101,26 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = _table(spark, base_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document as fill-in-the-middle text and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_table(spark, base_dir, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as it is read back from the web archives that it was written to."""
+    folder = scratch_folder(spark, "web-archives")
+    index = warc.write_archives(_table(spark, base_dir, "pages"), folder)
+    return warc.read_records(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    aligned = alignment.align_corpus(_table(spark, base_dir, "documents"), _tokenizer(), _tokenizer(PIECE_BPE))
+    return alignment.link_support(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
