@@ -95,7 +95,7 @@ def _place(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id:
 
 def _merge(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """Pack half-empty bins as items; a merged bin takes the number of one of them."""
-    table = pa.Table.from_batches(batches)
+    table = pa.Table.from_batches(batches, pa.schema([("bin", pa.int64()), ("used", pa.int64())]))
     if not len(table):
         return
     table = table.sort_by("bin")
@@ -110,24 +110,25 @@ def _merge_rounds(spark: SparkSession, bins: DataFrame, capacity: int,
                   open_below: float) -> DataFrame:
     """(bin, root, shift): where the half-empty bins end up after all rounds.
 
-    A round ends the merging when one group held every open bin, or when it
-    closed hardly any: each group already sees tens of thousands of lengths.
+    Every round deals the open bins anew.  The merging ends when one group held
+    all of them, or when a round closed none.
     """
     where = bins.select("bin", F.col("bin").alias("root"), F.lit(0).cast("long").alias("shift"),
                         F.col("used").alias("fill"))
-    left = where.count()
+    left, rounds = where.count(), 0
     while left:
         items = where.filter((F.col("bin") == F.col("root")) & (F.col("fill") < open_below))
         groups = -(-left // PIECES_AT_ONCE)
-        moved = (items.select("bin", F.col("fill").alias("used")).repartition(groups, "bin")
+        moved = (items.select("bin", F.col("fill").alias("used")).repartition(groups, F.xxhash64("bin", F.lit(rounds)))
                  .mapInArrow(lambda b: _merge(b, capacity), "root long, to long, by long, new_fill long"))
         where = written(spark, where.join(moved, "root", "left").select(
             "bin", F.coalesce("to", "root").alias("root"),
             (F.col("shift") + F.coalesce("by", F.lit(0))).alias("shift"),
             F.coalesce("new_fill", "fill").alias("fill")), "packing-round")
+        rounds += 1
         before, left = left, where.filter(
             (F.col("bin") == F.col("root")) & (F.col("fill") < open_below)).count()
-        if groups == 1 or left > 0.95 * before:
+        if groups == 1 or left == before:
             break
     return where.select("bin", "root", "shift")
 
