@@ -230,7 +230,8 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 def _verified_links(members: DataFrame, percent: int) -> DataFrame:
     """Links between ``members`` (id, family, shingles), enough to connect what is linked."""
     spark = members.sparkSession
-    join = lambda rows, *keys: written(spark, rows.groupBy("family", *keys).applyInArrow(
+    # Rows lie by family here; dealing them anew spreads the parts of a large one over many tasks.
+    join = lambda rows, *keys: written(spark, rows.repartition("family", *keys).groupBy("family", *keys).applyInArrow(
         lambda t: _join_group(t, percent), "a long, b long"), "near-duplicate-links")
     sizes = members.groupBy("family").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     parts = F.ceil(F.col("size") / GROUP_SIZE).cast("int")
@@ -278,9 +279,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                        "shingle-profiles")
     leaders = written(spark, profiles.filter("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("leader"), F.first("n").alias("size")), "shingle-leaders")
-    total = profiles.agg(F.sum("n")).first()[0] or 0
     # One text for each distinct set, if enough of it occurs elsewhere.
-    able = (shared_shingles(texts, words, total).join(leaders, F.col("id") == F.col("leader"))
+    able = (shared_shingles(texts, words).join(leaders, F.col("id") == F.col("leader"))
             .filter(F.col("shared") * 100 >= F.col("size") * percent).select("id").distinct())
     sets = written(spark, texts.join(written(spark, able, "near-duplicate-candidates"), "id").select("id", "text")
                    .mapInArrow(lambda b: _shingle_rows(b, words), "id long, shingles binary")

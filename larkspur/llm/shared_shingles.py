@@ -4,6 +4,9 @@ A document can only be similar to another by ``percent`` % if at least that
 share of its own shingles occurs elsewhere.  Most documents of a corpus fail
 this, also those that quote passages many others have, so counting first keeps
 them out of any later join.
+
+Shingles are sorted over all documents; those of several texts then lie next
+to each other and are counted as a stream.
 """
 
 from __future__ import annotations
@@ -12,59 +15,47 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.packed import pack, unpack
-from larkspur.llm.shingles import shingle_set
+from larkspur.llm.shingles import mix, shingle_set
 
-# Shingles that a task holds at a time, before and after the shuffle.
+# Shingles that a task holds before they are sorted, and counts that it holds after.
 BLOCK_SHINGLES = 2_000_000
-BUCKET_SHINGLES = 1_000_000
+COUNTS_AT_ONCE = 1_000_000
+_BATCH = 100_000
 
-_ROWS = "bucket long, n int, docs binary, counts binary, once binary, often binary"
+_ROWS = "shingle long, id long, shared int"
 
 
-def _block_rows(sets: dict[bytes, int], buckets: int, spare: int) -> Iterator[pa.RecordBatch]:
-    """A block's shingles, parted by bucket, and what the block itself shows to be shared.
+def _block_rows(sets: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a block once, with its document if only one text of the block has it.
 
-    A shingle that several texts of the block hold is counted for them here
-    and leaves the block once, so a very common one brings few rows to its
-    bucket.  Of each shingle 32 bits leave, besides those that chose the
-    bucket; a rare clash only makes a count too high.
+    A shingle that several texts of the block hold has no document; it is
+    counted for them here.  So a very common one brings a single row from each block.
+    Rows with ``shared`` carry these counts under a shingle that spreads them.
     """
-    by_doc = sorted((doc, data) for data, doc in sets.items())
-    docs = np.array([doc for doc, _ in by_doc], np.int64)
-    sizes = [len(data) // 8 for _, data in by_doc]
-    shingles = np.frombuffer(b"".join(data for _, data in by_doc), np.uint64)
-    owner = np.repeat(np.arange(len(docs)), sizes)
+    docs = np.array(list(sets.values()), np.int64)
+    shingles = np.frombuffer(b"".join(sets), np.uint64)
+    owner = np.repeat(np.arange(len(docs)), [len(data) // 8 for data in sets])
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
     starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
     times = np.diff(np.append(starts, len(shingles)))
-
     counts = np.bincount(owner[np.repeat(times > 1, times)], minlength=len(docs))
-    rows = [(spare % buckets, len(docs), pack(np.diff(docs, prepend=0), "<i8"), pack(counts), None, None)]
-    shingles, owner, lone = shingles[starts], owner[starts], times == 1
-    bucket = ((shingles >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((owner, bucket))
-    bucket, lone, owner, low = bucket[order], lone[order], owner[order], shingles[order].astype("<u4")
-    edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        one = lone[a:b]
-        held = docs[owner[a:b][one]]
-        rows.append((int(bucket[a]), len(held), pack(np.diff(held, prepend=0), "<i8"), None,
-                     low[a:b][one].tobytes(), low[a:b][~one].tobytes()))
-    kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
-    for a in range(0, len(rows), 1000):
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows[a:a + 1000]), kinds)],
-                              ["bucket", "n", "docs", "counts", "once", "often"])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for a in range(0, len(starts), _BATCH):
+        part = slice(a, a + _BATCH)
+        yield pa.record_batch({
+            "shingle": shingles[starts[part]].view(np.int64),
+            "id": pa.array(docs[owner[starts[part]]], mask=times[part] > 1),
+            "shared": pa.array(np.zeros(len(starts[part]), np.int32))})
+    docs, counts = docs[counts > 0], counts[counts > 0].astype(np.int32)
+    yield pa.record_batch({"shingle": mix(docs.astype(np.uint64)).view(np.int64), "id": docs, "shared": counts})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     sets: dict[bytes, int] = {}
-    held, spare = 0, TaskContext.get().partitionId()
+    held = 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             data = shingle_set(text.as_py(), words).tobytes()
@@ -74,48 +65,59 @@ def _blocks(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iter
                 held += len(data) // 8
             sets[data] = min(doc, sets.get(data, doc))
             if held >= BLOCK_SHINGLES:
-                yield from _block_rows(sets, buckets, spare)
-                sets, held, spare = {}, 0, spare + 1
+                yield from _block_rows(sets)
+                sets, held = {}, 0
     if sets:
-        yield from _block_rows(sets, buckets, spare)
-
-
-def _count_bucket(rows: pa.Table) -> pa.Table:
-    docs, counts, owners, once, often = [], [], [], [], []
-    for row in rows.to_pylist():
-        held = np.cumsum(unpack(row["docs"], row["n"], "<i8"))
-        if row["counts"] is not None:
-            docs.append(held)
-            counts.append(unpack(row["counts"], row["n"]).astype(np.int64))
-        else:
-            owners.append(held)
-            once.append(np.frombuffer(row["once"], "<u4"))
-            often.append(np.frombuffer(row["often"], "<u4"))
-    if once:
-        once, often = np.concatenate(once), np.unique(np.concatenate(often))
-        order = np.argsort(once, kind="stable")
-        once, owner = once[order], np.concatenate(owners)[order]
-        again = once[1:] == once[:-1]
-        shared = np.zeros(len(once), bool)
-        shared[1:] |= again
-        shared[:-1] |= again
-        if len(often):
-            shared |= often[np.minimum(np.searchsorted(often, once), len(often) - 1)] == once
-        found, n = np.unique(owner[shared], return_counts=True)
-        docs.append(found)
-        counts.append(n)
-    return pa.table({"id": np.concatenate(docs), "shared": np.concatenate(counts)})
-
-
-def shared_shingles(texts: DataFrame, words: int, total: int) -> DataFrame:
+        yield from _block_rows(sets)
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up for each document how many of its shingles stand next to an equal one."""
+    ids, counts, held = [], [], 0
+    last: tuple[int, int | None] | None = None  # the last shingle, and its document while that is uncounted
+
+    def summed() -> pa.RecordBatch:
+        found, at = np.unique(np.concatenate(ids), return_inverse=True)
+        sums = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+        return pa.record_batch({"id": found, "shared": sums})
+
+    for batch in batches:
+        known = ~batch.column("id").is_null().to_numpy(zero_copy_only=False)
+        doc = batch.column("id").fill_null(0).to_numpy()
+        before = batch.column("shared").to_numpy()
+        ids.append(doc[before > 0])
+        counts.append(before[before > 0])
+        is_run = before == 0
+        shingle, doc, known = batch.column("shingle").to_numpy()[is_run], doc[is_run], known[is_run]
+        if len(shingle):
+            again = shingle[1:] == shingle[:-1]
+            goes_on = last is not None and last[0] == shingle[0]
+            if goes_on and last[1] is not None:
+                ids.append(np.array([last[1]], np.int64))
+                counts.append(np.ones(1, np.int32))
+            shared = np.concatenate([[goes_on], again]) | np.concatenate([again, [False]])
+            ids.append(doc[shared & known])
+            counts.append(np.ones(len(ids[-1]), np.int32))
+            last = int(shingle[-1]), int(doc[-1]) if known[-1] and not shared[-1] else None
+        held += len(batch)
+        if held >= COUNTS_AT_ONCE:
+            total = summed()
+            if len(total) >= COUNTS_AT_ONCE // 2:
+                yield total
+                ids, counts, held = [], [], 0
+            else:
+                ids, counts, held = [total["id"].to_numpy()], [total["shared"].to_numpy()], len(total)
+    if ids:
+        yield summed()
+
+
+def shared_shingles(texts: DataFrame, words: int) -> DataFrame:
     """(id, shared): for documents (id, text), how many of their shingles other texts have.
 
-    ``total`` is about how many shingles all documents have together.  Of
-    equal sets that meet in one task only the smallest id gets a count.  Rows
-    without an id are left out; documents may be missing if their count is 0.
+    Of equal sets that meet in one task only the smallest id gets a count.
+    Rows without an id are left out; documents may be missing if their count is 0.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, total // BUCKET_SHINGLES)
-    return (texts.filter("id IS NOT NULL").mapInArrow(lambda b: _blocks(b, words, buckets), _ROWS)
-            .groupBy("bucket").applyInArrow(_count_bucket, "id long, shared long")
+    return (texts.filter("id IS NOT NULL").mapInArrow(lambda b: _blocks(b, words), _ROWS)
+            .repartition("shingle").sortWithinPartitions("shingle")
+            .mapInArrow(_count_runs, "id long, shared long")
             .groupBy("id").agg(F.sum("shared").alias("shared")))

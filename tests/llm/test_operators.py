@@ -14,7 +14,9 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -88,6 +90,31 @@ def test_packing_is_whole_and_tight(docs, tokenizer):
     assert len(sequences) == -(-sum(map(len, ids.values())) // 1024)
 
 
+def test_packing_with_more_tasks_than_open_bins(spark, docs, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_AT_ONCE", 2)
+    rows = packing.pack_documents(docs.repartition(6), tokenizer).collect()
+    ids = {i: [*library_ids(tokenizer, t), 2] for i, t in enumerate(TEXTS)}
+    assert sum(r.length for r in rows) == sum(map(len, ids.values()))
+    places: dict = {}
+    for r in rows:
+        places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for used in places.values():
+        used.sort()
+        assert [a for a, _ in used] == np.cumsum([0, *(n for _, n in used)])[:-1].tolist()
+        assert sum(n for _, n in used) <= 1024
+
+
+def test_parts_of_a_large_group_go_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_SIZE", 5)
+    monkeypatch.setattr(near_duplicates, "_join_group", lambda rows, percent: pa.table(
+        {"a": [TaskContext.get().partitionId()], "b": [len(rows)]}))
+    members = spark.range(60).select("id", F.lit(1).cast("long").alias("family"), F.lit(b"12345678").alias("shingles"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = near_duplicates._verified_links(members, 90).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r.a for r in tasks}) > 3
+
+
 def test_exact_copies(docs):
     rows = {r.doc_id: r for r in dedup.find_copies(docs).collect()}
     assert [rows[i].keep_id for i in range(len(TEXTS))] == [2, 2, 2, 3, 4, 5, 6, 7, 7, 9, 10, 11]
@@ -104,6 +131,13 @@ def test_later_copies_meet_the_kept_state(spark, docs, tmp_path):
     assert (rows[100].keep_id, rows[100].group_size, rows[101].kept) == (3, 2, True)
 
 
+def plain_shingles(text, n):
+    """Runs of ``n`` words of a text, A-Z in lower case."""
+    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
+
+
 @pytest.mark.parametrize("group_size", [2000, 4])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_size):
     monkeypatch.setattr(near_duplicates, "GROUP_SIZE", group_size)
@@ -116,7 +150,7 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_size):
             for _ in range(rng.choice([0, 1, 1, 3])):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
-    sets = [set(shingle_set(t, 3).tolist()) for t in texts]
+    sets = [plain_shingles(t, 3) for t in texts]
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -134,7 +168,7 @@ def test_shared_shingles_are_counted_over_all_tasks(spark):
     sets = [set(shingle_set(t, 3).tolist()) for t in texts]
     for tasks in (1, 4):
         table = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(tasks)
-        found = {r.id: r.shared for r in shared_shingles(table, 3, 100).collect()}
+        found = {r.id: r.shared for r in shared_shingles(table, 3).collect()}
         for i, own in enumerate(sets):
             assert found.get(i, 0) == len([s for s in own if any(s in other for j, other in enumerate(sets) if j != i)])
 
