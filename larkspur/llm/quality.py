@@ -1,8 +1,8 @@
 """Quality classifier: a byte-level convolutional network in numpy.
 
 A document's UTF-8 bytes are covered by overlapping chunks.  Each chunk is
-described by how often each byte occurs in it, and how often a byte continues
-a passage that was there shortly before.  Learned filters slide over the
+described by how often each byte and each pair of neighbouring bytes occurs in
+it, and how often a byte continues a passage that was there shortly before.  Learned filters slide over the
 chunks; each filter's strongest answer in the whole document goes into one
 probability.  Training takes a bounded sample of labelled documents where the
 program runs; scoring runs in the tasks.
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 STRIDE = 128          # bytes from one chunk to the next
 CHUNK_STRIDES = 4     # strides in a chunk
-INPUTS = 258          # byte frequencies, share of recurring places, share of a chunk that is filled
+PAIR_CODES = 256      # pairs of neighbouring bytes are counted under so many codes
+# Frequencies of bytes and pairs, share of recurring places, share of a chunk that is filled.
+INPUTS = 256 + PAIR_CODES + 2
 LOOK_BACK = 256       # bytes within which a passage recurs
 # Bytes that are described at a time, which bounds a task's memory at any document length.
 WINDOW = 1 << 20
@@ -43,21 +45,26 @@ def describe(text: bytes) -> np.ndarray:
     for a in range(0, max(len(text), 1), WINDOW):
         data = np.frombuffer(text, np.uint8)[max(0, a - LOOK_BACK):a + WINDOW]
         lead = min(a, LOOK_BACK)
+        # Each byte with the one before it; a text starts after a zero byte.
+        before = np.concatenate([[0], data[:-1]]).astype(np.uint32)
+        pairs = ((before * 0x9E3B + data * np.uint32(0x85EB)) >> 5) % PAIR_CODES
         again, data = _recurring(data)[lead:], data[lead:]
         steps = -(-len(data) // STRIDE) or 1
         at = np.arange(len(data)) // STRIDE
         counts = np.zeros((steps, INPUTS))
         counts[:, :256] = np.bincount(at * 256 + data, minlength=steps * 256).reshape(steps, 256)
-        counts[:, 256] = np.bincount(at, again, minlength=steps)
-        counts[:, 257] = np.bincount(at, minlength=steps)
+        counts[:, 256:-2] = np.bincount(at * PAIR_CODES + pairs[lead:], minlength=steps * PAIR_CODES).reshape(
+            steps, PAIR_CODES)
+        counts[:, -2] = np.bincount(at, again, minlength=steps)
+        counts[:, -1] = np.bincount(at, minlength=steps)
         parts.append(counts)
     counts = np.concatenate(parts)
     total = np.cumsum(np.vstack([np.zeros(INPUTS), counts]), axis=0)
     first = np.arange(max(1, len(counts) - CHUNK_STRIDES + 1))
     chunks = total[np.minimum(first + CHUNK_STRIDES, len(counts))] - total[first]
-    size = chunks[:, 257:].copy()
+    size = chunks[:, -1:].copy()
     chunks /= np.maximum(size, 1)
-    chunks[:, 257:] = size / (STRIDE * CHUNK_STRIDES)
+    chunks[:, -1:] = size / (STRIDE * CHUNK_STRIDES)
     # Square roots keep rare bytes visible beside frequent ones.
     return np.sqrt(chunks).astype(np.float32)
 
@@ -118,20 +125,24 @@ class ByteNetwork:
         return self
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3000, max_bytes: int = 20_000,
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = 3000, max_chars: int = 8_000,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> ByteNetwork:
     """Fit a network on at most ``max_documents`` labelled documents.
 
     They are those with the smallest hashed ids, so the choice does not depend
-    on the order of rows.  Texts longer than ``max_bytes`` characters are left
-    out of the training sample, though not of scoring.  Rows without a label
+    on the order of rows.  Of a text longer than ``max_chars``, 16 stretches
+    that are spread evenly over it serve as the example.  Rows without a label
     are no examples.  Without any example every score is near one half.
     """
     marked = labels.filter(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).dropDuplicates(["_id"])
     chosen = marked.orderBy(F.xxhash64("_id"), "_id").limit(max_documents)
-    rows = (docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-            .filter(F.length("_text") <= max_bytes).join(F.broadcast(chosen), "_id").collect())
+    text, stretch = F.coalesce(F.col(text_col), F.lit("")), max_chars // 16
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(15)), lambda i: F.substring(
+        text, F.floor(i * (F.length(text) - stretch) / 15).cast("int") + 1, F.lit(stretch))), "")
+    example = F.when(F.length(text) > max_chars, spread).otherwise(text)
+    rows = (docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
+            .select("_id", "_label", example.alias("_text")).collect())
     rows.sort(key=lambda r: (r["_id"], r["_text"]))
     network = ByteNetwork()
     if rows:

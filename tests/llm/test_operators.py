@@ -344,6 +344,18 @@ def test_quality_on_held_out_texts(spark):
     assert 0 <= scores[400] == scores[401] <= 1
 
 
+def test_quality_sees_the_order_of_bytes_and_long_texts(spark):
+    rng = random.Random(3)
+    def text(good):
+        letters = "".join(rng.choice(["ab", "cd", "ef"]) for _ in range(6000))
+        return letters if good else "".join(rng.sample(letters, len(letters)))
+    table = spark.createDataFrame([(i, text(i % 2), i % 2) for i in range(120)],
+                                  "doc_id long, text string, quality int")
+    network = quality.train(table, table.filter("doc_id < 80"))
+    scores = {r.doc_id: r.score for r in quality.score_documents(table, network).collect()}
+    assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(80, 120))
+
+
 def test_neighbours_exact_and_relaxed(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)).astype(np.float32)
