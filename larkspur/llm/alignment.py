@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.encoding import TextEncoder, TokenizerFile
+from larkspur.llm.encoding import TextEncoder, TokenizerFile, byte_pieces
 from larkspur.llm.token_ids import take_runs
 from larkspur.session import written
 
@@ -52,7 +52,7 @@ class _ByteSide:
         self.encoder = TextEncoder(content)
         self.encoder.special = None
         self.encoder.tokenizer.encode_special_tokens = True
-        known = self.encoder.pieces()
+        known = byte_pieces(content)
         self.pieces = [known.get(i, b"") for i in range(max(known) + 1)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

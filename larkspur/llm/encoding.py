@@ -120,11 +120,12 @@ class TextEncoder:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return array("I", self.words.encode(word)).tobytes()
 
-    def pieces(self) -> dict[int, bytes]:
-        """The bytes that each id of a byte-level vocabulary decodes to."""
-        symbols = byte_symbols()
-        return {i: piece.encode("utf-8") if piece in self.added else bytes(symbols[c] for c in piece)
-                for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+
+def byte_pieces(content: bytes) -> dict[int, bytes]:
+    """The bytes that each id of a byte-level tokenizer file decodes to."""
+    spec, symbols = json.loads(content), byte_symbols()
+    added = {t["id"]: t["content"].encode("utf-8") for t in spec["added_tokens"]}
+    return {i: bytes(symbols[c] for c in piece) for piece, i in spec["model"]["vocab"].items() if i not in added} | added
 
 
 class PieceCounter:
@@ -154,7 +155,7 @@ class TokenizerFile:
         """Bytes for each id; built once per worker process."""
         key = f"pieces-{self.version}"
         if key not in self._built:
-            self._built[key] = self.encoder().pieces()
+            self._built[key] = byte_pieces(self.content)
         return self._built[key]
 
     def encoder(self):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -83,13 +84,35 @@ def _documents(batches, special) -> Iterator[pa.RecordBatch]:
                 "n_codes": [len(joined)], "codes": [pack(joined)]})
 
 
-def _word_lists(batches, special) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words; ``place`` holds the block above the position."""
+_LISTS = "part int, block long, n_words long, n_bytes long, sizes binary, codes binary, words binary"
+
+
+def _word_lists(batches, special, parts: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words, dealt over ``parts`` compressed lists by their hash."""
     for block, _, words in _blocks(batches, special):
-        listed = list(words)
-        for a in range(0, len(listed), 10_000):
-            part = listed[a:a + 10_000]
-            yield pa.record_batch({"word": part, "place": (block << 32) + np.arange(a, a + len(part))})
+        listed = [word.encode("utf-8") for word in words]
+        part = np.fromiter(map(crc32, listed), np.int64, len(listed)) % parts
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        for p in np.unique(part).tolist():
+            codes = order[edges[p]:edges[p + 1]]
+            own = [listed[i] for i in codes.tolist()]
+            joined = b"".join(own)
+            yield pa.record_batch({
+                "part": pa.array([p], pa.int32()), "block": [block], "n_words": [len(own)], "n_bytes": [len(joined)],
+                "sizes": [pack(np.fromiter(map(len, own), np.int32, len(own)))],
+                "codes": [pack(np.diff(codes, prepend=0))], "words": [pa.compress(joined, "zstd", asbytes=True)]})
+
+
+def _listed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of such lists; ``place`` holds the block above the position."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            ends = np.cumsum(np.concatenate([[0], unpack(row["sizes"], row["n_words"])])).astype(np.int32)
+            words = pa.StringArray.from_buffers(row["n_words"], pa.py_buffer(ends), pa.decompress(
+                row["words"], row["n_bytes"], "zstd"))
+            yield pa.record_batch({"word": words, "place": (row["block"] << 32) + np.cumsum(
+                unpack(row["codes"], row["n_words"]), dtype=np.int64)})
 
 
 _RETURNS = "block long, n_words long, n_ids long, codes binary, sizes binary, ids binary"
@@ -173,8 +196,10 @@ def encode_corpus(docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     special = re.compile(f"({special.pattern})") if special else None
     sheets = texts.mapInArrow(lambda b: _documents(b, special), _SHEETS)
-    ids = (texts.mapInArrow(lambda b: _word_lists(b, special), "word string, place long")
-           .repartition("word").sortWithinPartitions("word")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = (texts.mapInArrow(lambda b: _word_lists(b, special, parts), _LISTS)
+           .repartitionById(parts, F.col("part")).mapInArrow(_listed_words, "word string, place long")
+           .sortWithinPartitions("word")
            .mapInArrow(lambda b: _encode_words(b, tokenizer), _RETURNS))
     return (sheets.groupBy("block").cogroup(ids.groupBy("block"))
             .applyInArrow(_join_by_position, "doc_id long, ids array<int>"))
