@@ -24,7 +24,7 @@ from larkspur.llm.encoding import TokenizerFile
 from larkspur.llm.packed import pack, unpack
 
 # Characters of text in one block, which a task holds at a time.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 DOCS_ON_SHEET = 500
 # Words whose ids a task holds before it sends them back.
 WORDS_AT_ONCE = 500_000
