@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Event codes used in packed event sequences; anything else (or null) is -1.
 EVENT_CODES = {"view": 0, "cart": 1, "remove_from_cart": 2, "purchase": 3}
 
-# Measurements are averaged as a decimal with this scale, so the result does not
-# depend on the order in which partitions are combined.
-MEASURE_DECIMAL = "decimal(26,8)"
+# Amounts and measurements with few decimals are added as a decimal of this kind, so
+# the result does not depend on the order in which partitions are combined.
+EXACT_DECIMAL = "decimal(26,8)"
 
 _BUCKETS = 10_000
 
@@ -76,9 +76,16 @@ def decimal_number(text: str | Column) -> Column:
 
 
 def money_sum(value: str | Column) -> Column:
-    """Sum of a money column in double precision, whatever its scale (null when no values)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v.cast("double"))
+    """Sum of a money column as a double (null when no values).
+
+    Amounts with up to eight decimals are added exactly, so totals do not
+    depend on the order in which partitions are combined.  A group that holds
+    a larger or finer number is added in double precision.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    exact = v.try_cast(EXACT_DECIMAL)
+    inexact = F.count_if(v.isNotNull() & ~F.coalesce(exact.cast("double") == v, F.lit(False)))
+    return F.coalesce(F.when(inexact == 0, F.try_sum(exact).cast("double")), F.sum(v))
 
 
 def money_avg(value: str | Column) -> Column:
@@ -114,4 +121,4 @@ def exact_mean(value: str | Column) -> Column:
 def exact_total(value: str | Column) -> Column:
     """Exact sum of a column of decimal-valued numbers, as a double."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v.cast(MEASURE_DECIMAL)).cast("double")
+    return F.sum(v.cast(EXACT_DECIMAL)).cast("double")

@@ -186,7 +186,7 @@ def upsert_activity(current: DataFrame, batch: DataFrame) -> DataFrame:
     return both.groupBy("user_id").agg(
         F.sum("event_count").alias("event_count"), F.sum("view_count").alias("view_count"),
         F.sum("cart_count").alias("cart_count"), F.sum("purchase_count").alias("purchase_count"),
-        F.sum("total_price").alias("total_price"),
+        money_sum("total_price").alias("total_price"),
         F.min("first_event_time").alias("first_event_time"),
         F.max("last_event_time").alias("last_event_time"))
 
