@@ -24,6 +24,14 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
+def unused_name(taken: Sequence[str], name: str) -> str:
+    """``name``, with as many ``_`` behind it as it takes to differ from the columns ``taken``, in any case."""
+    lowered = {column.lower() for column in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def safe_name(name: str) -> str:
     """A column name usable by every ML stage: lower case, ``_`` for other characters."""
     out = "".join(ch if ch.isalnum() else "_" for ch in name.strip().lower())
