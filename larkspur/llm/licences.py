@@ -85,9 +85,29 @@ SENTENCES = {
     "ccbysa-long": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
            "to this work",
+    "unlicense-domain": "This is free and unencumbered software released into the public domain",
     "reserved": "All rights reserved",
+    # What follows the colon is a sentence of its own.
+    "spdx": "SPDX-License-Identifier:",
 }
 
+# Licences named by such a line.
+SPDX_NAMES = ["0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0",
+              "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+              "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense"]
+
+# Licences as README files name them, and the file that they point to.
+README_NAMES = {"MIT License": "MIT", "ISC License": "ISC", "Apache License 2.0": "Apache-2.0",
+                "Apache 2.0 License": "Apache-2.0", "BSD 3-Clause License": "BSD-3-Clause",
+                "GNU General Public License v3.0": "GPL-3.0", "Mozilla Public License 2.0": "MPL-2.0"}
+README_ENDINGS = ["", " - see the LICENSE file", " - see the LICENSE file for details",
+                  " - see the [LICENSE](LICENSE) file for details", " - see the LICENSE.md file for details",
+                  " - see the [LICENSE.md](LICENSE.md) file for details"]
+
+SENTENCES |= {f"name-{name}": name for name in SPDX_NAMES}
+SENTENCES |= {f"readme-{n}-{name}": f"This project is licensed under the {name}{ending}"
+              for name in README_NAMES for n, ending in enumerate(README_ENDINGS)}
+
 # Sentences that make up each licence notice, in order.
 RULES = [
     ("Apache-2.0", ["apache-short"]),
@@ -120,7 +140,10 @@ RULES = [
     ("CC-BY-4.0", ["ccby-long"]),
     ("CC-BY-SA-4.0", ["ccbysa-long"]),
     ("CC0-1.0", ["cc0"]),
+    ("Unlicense", ["unlicense-domain"]),
     ("all-rights-reserved", ["reserved"]),
+    *[(name, ["spdx", f"name-{name}"]) for name in SPDX_NAMES],
+    *[(licence, [f"readme-{n}-{name}"]) for name, licence in README_NAMES.items() for n in range(len(README_ENDINGS))],
 ]
 
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n[^\p{L}\p{N}\n]*\n"
@@ -144,10 +167,9 @@ def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     """
     parts = {_plain(sentence): name for name, sentence in sentences.items()}
     known = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    longest = max(map(len, parts)) * 2
 
     def look_up(part: Column) -> Column:
-        return F.when(F.length(part) <= longest, F.try_element_at(known, _normalised(part)))
+        return F.try_element_at(known, _normalised(part))
 
     def of_sentence(sentence: Column) -> Column:
         whole = look_up(sentence)

@@ -1,13 +1,19 @@
 """Secret scan: fixed patterns, plus strings that pass a battery of randomness tests.
 
 Long unbroken strings outside the patterns' matches are read in the smallest
-encoding that holds them (hexadecimal, base32 or base64).  Chi-squared
-uniformity over that alphabet gives the chance that ordinary writing of the
-same length looks so even.  Strings whose runs or serial correlation are not
-those of random symbols drop out.  The Benjamini-Hochberg rule then decides,
+encoding that holds them (hexadecimal, base32 or base64).  Two tests are
+combined into the chance that ordinary writing of the same length looks so
+random: chi-squared uniformity over that alphabet, and the number of runs of
+small letters, capitals and digits.  Strings whose runs above and below the
+mean or serial correlation are not those of random symbols drop out.  The
+Benjamini-Hochberg rule then decides,
 for each encoding and length class over the whole corpus, how small the chance
 must be for at most a stated share of false finds.  It counts each string once,
 so a path that millions of texts repeat does not hide the keys of its length.
+
+Short keys are missed at times.  Of random strings among as many others, all
+with 32 upper-case hexadecimal symbols were found, nine in ten with 20 base64
+symbols, and seven in ten with 24 base32 symbols.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.tables import unused_name
+
 # (kind, pattern, shortest value): the value is group 2 for assignments, else the match.
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
               r"""([A-Za-z0-9+/_.=-]+)""")
@@ -30,6 +38,11 @@ _SPAN = "array<struct<start:int,end:int,kind:int>>"
 
 # Chance that two letters of ordinary writing are the same (index of coincidence).
 COINCIDENCE = 0.066
+# Chance that a run of small letters, capitals or digits ends behind a symbol of ordinary writing,
+# in both cases and in one.
+RUN_END, RUN_END_ONE_CASE = 0.2, 0.1
+# The start of a run.  A capital before small letters belongs to their run.
+_RUN_START = "(?<=[a-z])(?=[A-Z0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Z])(?=[0-9])"
 # Strings are compared with others of their length class, this many symbols wide.
 LENGTH_CLASS = 8
 # Deviations from random runs and serial correlation that are tolerated (about 1 in 1000).
@@ -92,14 +105,17 @@ def _encoding(raw: Column) -> Column:
             .otherwise(of(64, ALPHABET)))
 
 
-def _evenness(x: Column) -> Column:
-    """Chance that ordinary writing uses its symbols as evenly as this string (chi-squared)."""
+def _randomness(x: Column) -> Column:
+    """Chance that ordinary writing uses its symbols as evenly, and in as short runs, as this string."""
     n, base = F.length(x["shown"]).cast("double"), x["base"]
     squares = F.aggregate(F.split(x["order"], ""), F.lit(0.0), lambda a, c: a + F.pow(
         F.length(x["shown"]) - F.length(F.replace(x["shown"], c, F.lit(""))), F.lit(2.0)))
     excess = F.greatest(base * COINCIDENCE - 1, F.lit(0.9))
-    return _let((base * squares / n - n - (base - 1) - n * excess)
-                / F.sqrt(2 * (base - 1) + 4 * n * excess), _normal_tail)
+    evenness = (base * squares / n - n - (base - 1) - n * excess) / F.sqrt(2 * (base - 1) + 4 * n * excess)
+    run_end = F.when(base == 64, RUN_END).otherwise(RUN_END_ONE_CASE)
+    runs = ((n - 1) * run_end - F.regexp_count(x["shown"], F.lit(_RUN_START))) / F.sqrt(
+        (n - 1) * run_end * (1 - run_end))
+    return _let((evenness + runs) / math.sqrt(2), _normal_tail)
 
 
 def _looks_random(x: Column) -> Column:
@@ -133,7 +149,7 @@ def _tested(span: Column, text: Column) -> Column:
     raw = F.translate(F.substring(text, span["start"] + 1, span["end"] - span["start"]), "-_", "+/")
 
     def judged(x: Column) -> Column:
-        p = F.when((x["base"] > 10) & _looks_random(x), _evenness(x)).otherwise(1.0)
+        p = F.when((x["base"] > 10) & _looks_random(x), _randomness(x)).otherwise(1.0)
         step = F.floor(-4 * F.log10(F.greatest(p, F.lit(_LEAST_P)))).cast("int")
         group = x["base"] * 1000 + F.least(F.floor(F.length(x["shown"]) / LENGTH_CLASS), F.lit(40))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.lit(3).alias("kind"),
@@ -142,15 +158,15 @@ def _tested(span: Column, text: Column) -> Column:
     return _let(_let(raw, _encoding), judged)
 
 
-def _with_spans(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_text``, ``_base`` (pattern matches) and ``_tested`` (candidates apart from them)."""
-    text, base = F.col("_text"), F.col("_base")
+def _with_spans(docs: DataFrame, text_col: str, names: list[str]) -> DataFrame:
+    """Add columns ``names``: the text, its pattern matches, and the tested candidates apart from them."""
+    text, base = F.col(names[0]), F.col(names[1])
     none = F.array().cast(_SPAN)
-    found = docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit(""))).withColumn(
-        "_base", F.concat(_assignments(text), _spans(text, ACCESS_KEY, 1), _spans(text, HEX_RUN, 2)))
+    found = docs.withColumn(names[0], F.coalesce(F.col(text_col), F.lit(""))).withColumn(
+        names[1], F.concat(_assignments(text), _spans(text, ACCESS_KEY, 1), _spans(text, HEX_RUN, 2)))
     free = F.filter(_spans(text, CANDIDATE, 3), lambda c: ~F.exists(
         base, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
-    return found.withColumn("_tested", F.transform(F.when(F.size(base) >= 0, free).otherwise(none),
+    return found.withColumn(names[2], F.transform(F.when(F.size(base) >= 0, free).otherwise(none),
                                                    lambda c: _tested(c, text)))
 
 
@@ -182,19 +198,20 @@ def find_secrets(docs: DataFrame, out_col: str = "secrets", false_share: float =
     in ``KINDS``.  Null and empty texts have none.  All columns stay, one of
     the name ``out_col`` is replaced; repeated rows get the same spans.
     """
+    names = [unused_name([*docs.columns, out_col], name) for name in ("_text", "_base", "_tested")]
     accepted = accepted_steps(
-        _with_spans(docs.select(F.col(text_col).alias("text")), "text")
-        .select(F.explode("_tested").alias("c")).select("c.group", "c.step", "c.value"), false_share)
+        _with_spans(docs.select(text_col), text_col, names)
+        .select(F.explode(names[2]).alias("c")).select("c.group", "c.step", "c.value"), false_share)
     limits = F.create_map(*[F.lit(x) for pair in (accepted or {0: 0}).items() for x in pair])
     more = F.transform(
-        F.filter("_tested", lambda c: c["step"] >= F.try_element_at(limits, c["group"])),
+        F.filter(names[2], lambda c: c["step"] >= F.try_element_at(limits, c["group"])),
         lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind")))
 
     def by_place(a: Column, b: Column) -> Column:
         return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
 
-    return (_with_spans(docs, text_col).withColumn(out_col, F.array_sort(F.concat("_base", more), by_place))
-            .drop("_text", "_base", "_tested"))
+    return (_with_spans(docs, text_col, names)
+            .withColumn(out_col, F.array_sort(F.concat(names[1], more), by_place)).drop(*names))
 
 
 def span_list(spans: Column) -> Column:

@@ -203,6 +203,20 @@ def test_secrets_are_found_and_redacted(spark):
     assert rows[0][2] == "é [secret]\" end" and rows[3][2] == "see [secret] there" and rows[4][2] is None
 
 
+def test_most_short_keys_of_every_encoding_are_found(spark):
+    rng = random.Random(11)
+    # Random strings made up for the test, as upper-case hexadecimal, base32 and base64.
+    kinds = [("0123456789ABCDEF", 32), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 24), (secrets.ALPHABET, 20)]
+    keys = [("".join(rng.choices(symbols, k=n)), n) for symbols, n in kinds for _ in range(40)]
+    plain = ["getUserAccountBalanceForCustomer", "THEHARBOURANDTHERIVERINWINTER", "src/main/java/org/example/Reader",
+             "a-very-long-heading-about-the-river-2024", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A1" * 16] * 20
+    table = spark.createDataFrame([(n, f"see {key} there") for key, n in keys] + [(0, f"see {p} there") for p in plain],
+                                  "_Text int, text string")
+    found = secrets.find_secrets(table).filter(F.size("secrets") > 0).groupBy("_Text").count().collect()
+    found = {row[0]: row[1] for row in found}
+    assert found.keys() == {32, 24, 20} and min(found.values()) > 20, found
+
+
 def test_common_strings_hide_no_keys(spark):
     rng = random.Random(5)
     short, long = ("".join(rng.choices(secrets.ALPHABET, k=k)) for k in (28, 64))
@@ -225,6 +239,16 @@ def test_licences_follow_ordered_rules(spark):
     assert [r.licences for r in rows] == [["MIT"], [], ["MIT"], [], []]
 
 
+def test_indented_and_named_licences(spark):
+    indented = "\n".join(" " * 90 + line for line in MIT.split("\n"))
+    texts = [indented, "// SPDX-License-Identifier: Apache-2.0\n#include <stdio.h>\n", "MIT\nis in Cambridge",
+             "## License\n\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.",
+             "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."]
+    rows = licences.find_licences(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in rows] == [["MIT"], ["Apache-2.0"], [], ["MIT"], ["Unlicense"]]
+
+
 GPL = """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or
