@@ -31,6 +31,15 @@ WORDS_AT_ONCE = 500_000
 
 # Each word keeps the space before it.  See encoding.WORD_CUT.
 _WORDS = re.compile(r"(?= \S)")
+_SPACE_BEFORE_BLANK = re.compile(r" (?!\S)")
+
+
+def split_words(text: str) -> list[str]:
+    """Cut ``text`` before every space that something other than white space follows."""
+    if "\0" in text or _SPACE_BEFORE_BLANK.search(text):
+        return _WORDS.split(text)
+    # Here every space starts a word, and plain string methods are faster.
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class _Positions(dict):
@@ -59,7 +68,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], special: re.Pattern | None):
             found = array("i")
             # Every second part is a special string.
             for k, part in enumerate(special.split(text) if special else [text]):
-                found.extend(map(words.__getitem__, [part] if k % 2 else _WORDS.split(part)))
+                found.extend(map(words.__getitem__, [part] if k % 2 else split_words(part)))
             docs.append((doc, found))
             chars += len(text)
             if chars >= BLOCK_CHARS:

@@ -62,6 +62,14 @@ def test_random_words_encode_as_in_the_library(tokenizer):
         assert list(np.frombuffer(tokenizer.encoder().encode(text), "<u4")) == library_ids(tokenizer, text)
 
 
+def test_words_are_cut_before_single_spaces():
+    rng = random.Random(3)
+    for symbols in ("ab ", "ab \n", "a \0", "é \u00a0\t", "abcdefgh "):
+        for _ in range(300):
+            text = "".join(rng.choices(symbols, k=rng.randrange(12)))
+            assert token_ids.split_words(text) == re.split(r"(?= \S)", text)
+
+
 def test_counts_come_from_the_cache(spark, docs, tokenizer, tmp_path):
     cache = str(tmp_path / "cache")
     want = [(i, len((t or "").encode()), len(library_ids(tokenizer, t))) for i, t in enumerate(TEXTS)]
