@@ -42,9 +42,8 @@ def _tokenizer(name: str = BYTE_BPE) -> TokenizerFile:
 
 def document_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    tokenizer = _tokenizer()
-    ids = token_ids.encode_corpus(_table(spark, base_dir, "documents"), tokenizer)
-    return token_ids.decode_corpus(ids, tokenizer).select(
+    documents = _table(spark, base_dir, "documents")
+    return token_ids.encode_corpus(documents, _tokenizer(), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -176,8 +176,24 @@ def _block_ids(returned: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray
     return flat, np.cumsum(np.concatenate([[0], sizes[order]]))
 
 
-def _join_by_position(sheets: pa.Table, words: pa.Table) -> pa.Table:
-    """Replace each position by the ids of the word there."""
+def _piece_text(ids: pa.ListArray, tokenizer: TokenizerFile) -> pa.Array:
+    """Join each id to its piece and the pieces of each row to a text."""
+    pieces = tokenizer.pieces()
+    table = [pieces.get(i, b"") for i in range(max(pieces) + 2)]  # the last one is for unknown ids
+    ends, flat = np.cumsum([0, *map(len, table)]), np.frombuffer(b"".join(table), np.uint8)
+    texts = []
+    for row in ids:
+        if row.is_valid:
+            at = row.values.to_numpy(zero_copy_only=False)
+            at = np.where((at >= 0) & (at < len(table)), at, len(table) - 1)
+            texts.append(take_runs(flat, ends, at).tobytes().decode("utf-8", "replace"))
+        else:
+            texts.append(None)
+    return pa.array(texts, pa.string())
+
+
+def _join_by_position(sheets: pa.Table, words: pa.Table, decoder: TokenizerFile | None) -> pa.Table:
+    """Replace each position by the ids of the word there; with ``decoder``, add the text that they stand for."""
     flat, ends = _block_ids(words, sheets["n_words"][0].as_py())
     docs, lengths, out = [], [], []
     for sheet in sheets.to_pylist():
@@ -188,14 +204,18 @@ def _join_by_position(sheets: pa.Table, words: pa.Table) -> pa.Table:
         lengths.append(np.diff(before[edges]))
         docs += sheet["docs"]
     starts = np.cumsum(np.concatenate([[0], *lengths]))
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "ids": pa.ListArray.from_arrays(
-        pa.array(starts, pa.int32()), pa.array(np.concatenate(out)))})
+    ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate(out)))
+    joined = {"doc_id": pa.array(docs, pa.int64()), "ids": ids}
+    return pa.table(joined | {"text": _piece_text(ids, decoder)} if decoder else joined)
 
 
 def encode_corpus(docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", decode: bool = False) -> DataFrame:
     """Token ids of every text: doc_id, ids (array of int), a row for each input row.
 
+    With ``decode``, column text holds what ``decode_corpus`` makes of the ids,
+    made in the same pass, so that the ids need not travel to it.
+
     Ids equal those of the tokenizers library with add_special_tokens=False.
     Null and empty texts have an empty array; an empty table gives no rows;
     other columns are ignored.  ``docs`` is read twice and must give its rows
@@ -210,24 +230,16 @@ def encode_corpus(docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_
            .repartitionById(parts, F.col("part")).mapInArrow(_listed_words, "word string, place long")
            .sortWithinPartitions("word")
            .mapInArrow(lambda b: _encode_words(b, tokenizer), _RETURNS))
+    decoder = tokenizer if decode else None
     return (sheets.groupBy("block").cogroup(ids.groupBy("block"))
-            .applyInArrow(_join_by_position, "doc_id long, ids array<int>"))
+            .applyInArrow(lambda documents, words: _join_by_position(documents, words, decoder),
+                          "doc_id long, ids array<int>" + (", text string" if decode else "")))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile) -> Iterator[pa.RecordBatch]:
-    pieces = tokenizer.pieces()
-    table = [pieces.get(i, b"") for i in range(max(pieces) + 2)]  # the last one is for unknown ids
-    ends, flat = np.cumsum([0, *map(len, table)]), np.frombuffer(b"".join(table), np.uint8)
     for batch in batches:
-        texts = []
-        for ids in batch.column(1):
-            if ids.is_valid:
-                at = ids.values.to_numpy(zero_copy_only=False)
-                at = np.where((at >= 0) & (at < len(table)), at, len(table) - 1)
-                texts.append(take_runs(flat, ends, at).tobytes().decode("utf-8", "replace"))
-            else:
-                texts.append(None)
-        yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1), "text": pa.array(texts, pa.string())})
+        yield pa.record_batch({"doc_id": batch.column(0), "ids": batch.column(1),
+                               "text": _piece_text(batch.column(1), tokenizer)})
 
 
 def decode_corpus(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:

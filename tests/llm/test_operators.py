@@ -46,9 +46,11 @@ def library_ids(tokenizer, text):
     return tokenizer.encoder().tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_ids_and_round_trip(docs, tokenizer):
-    encoded = token_ids.encode_corpus(docs, tokenizer)
-    rows = {r.doc_id: r for r in token_ids.decode_corpus(encoded, tokenizer).collect()}
+@pytest.mark.parametrize("one_pass", [False, True])
+def test_ids_and_round_trip(docs, tokenizer, one_pass):
+    encoded = token_ids.encode_corpus(docs, tokenizer, decode=one_pass)
+    decoded = encoded if one_pass else token_ids.decode_corpus(encoded, tokenizer)
+    rows = {r.doc_id: r for r in decoded.collect()}
     for i, text in enumerate(TEXTS):
         assert rows[i].ids == library_ids(tokenizer, text)
         assert rows[i].text == (text or "")
