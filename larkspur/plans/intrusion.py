@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.models.clustering import compare_k, fit_kmeans
+from larkspur.models.outliers import group_deviations
 from larkspur.operators.profile import describe_columns
 from larkspur.operators.tables import complete_rows
 from larkspur.operators.scaling import scale_columns
@@ -122,6 +123,20 @@ def intrusion_cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("location").alias("location_count"))
 
 
+# Distance, in standard deviations over all six measures, from which a session fits no attacker.
+UNUSUAL_FROM = 6.0
+
+
+def intrusion_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each complete session is from the habits of the attacker it fits best, and whether it fits neither.
+
+    Unusual sessions may come from a further attacker or from faulty records.
+    """
+    scored = group_deviations(complete_sessions(spark, base_dir), ["session_id"], MEASURES, groups=2, seed=SEED)
+    return scored.select("session_id", F.col("score").alias("anomaly_score"),
+                         (F.col("score") > UNUSUAL_FROM).alias("is_unusual"))
+
+
 # Report functions of this module, by name.
 REPORTS = [
     "session_profile",
@@ -130,4 +145,5 @@ REPORTS = [
     "intrusion_k_comparison",
     "intrusion_cluster_profiles",
     "session_kmeans_elbow",
+    "intrusion_outliers",
 ]

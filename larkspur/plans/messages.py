@@ -7,6 +7,8 @@ ingest job; token and vocabulary reports cover every message with text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ from larkspur.models.text import (
     token_rows,
     vocabulary,
 )
+from larkspur.models.tuning import compare_penalties
 from larkspur.operators.split import split_label, train_test_split
 from larkspur.session import (
     input_fingerprint,
@@ -287,6 +290,34 @@ def spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/report")
 
 
+PENALTIES = [0.001, 0.01, 0.1, 1.0]
+
+
+def spam_model_tuning(spark: SparkSession, base_dir: str, penalties: Sequence[float] = PENALTIES,
+                      folds: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
+    """Cross-validated accuracy and log loss of the spam model for each penalty, and which one is chosen.
+
+    The penalty with the lowest log loss is chosen, the larger one of equals.
+    The model is then learned from all valid messages with it and written to
+    the run folder, beside the report.  Fewer than two folds with messages
+    give no rows and no model.
+    """
+    corpus = valid_corpus(spark, base_dir).distinct().withColumn(
+        "is_spam", (F.col("label") == F.lit("spam")).cast("double"))
+    folder = run_folder(spark, "spam_model_tuning", input_fingerprint(spark, table_path(base_dir, "sms_messages")))
+    corpus.write.parquet(f"{folder}/corpus")
+    corpus = spark.read.parquet(f"{folder}/corpus")
+    found = compare_penalties(corpus, "msg_id", "text", "is_spam", penalties, folds, seed)
+    chosen = min(found, key=lambda row: (row[3], -row[0]))[0] if found else None
+    if found:
+        fit_text_classifier(corpus, "msg_id", "text", "is_spam", penalty=chosen).model.save(f"{folder}/model")
+    report = spark.createDataFrame(
+        [(*row, row[0] == chosen) for row in found],
+        "penalty double, scored_messages bigint, accuracy double, log_loss double, chosen boolean")
+    report.coalesce(1).write.parquet(f"{folder}/report")
+    return spark.read.parquet(f"{folder}/report")
+
+
 # Text standing for null in the written corpus, so empty texts stay empty.
 NULL_MARKER = "\\N"
 
@@ -386,5 +417,6 @@ REPORTS = [
     "message_link_hosts",
     "train_test_assignment",
     "spam_classifier",
+    "spam_model_tuning",
     "tsv_corpus_read",
 ]
