@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import components
-from larkspur.llm.shared_shingles import shared_shingles
+from larkspur.llm.shared_shingles import below, candidate_sets, first_part
 from larkspur.llm.shingles import mix, shingle_set
 from larkspur.session import written
 
@@ -77,12 +77,16 @@ def _runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys[first], ids[first], links[:, 0], links[:, 1]
 
 
-def _profile(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each document's set; no digest for an empty one."""
+def _profile(batches: Iterator[pa.RecordBatch], words: int, part: float) -> Iterator[pa.RecordBatch]:
+    """Size and digest of each document's set, and its size in the first ``part`` of the hash range.
+
+    An empty set has no digest.
+    """
     for batch in batches:
         sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
         yield pa.record_batch({
             "doc_id": batch.column(0), "n": pa.array(map(len, sets), pa.int64()),
+            "n_part": pa.array([len(below(s, part)) for s in sets], pa.int64()),
             "digest": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
                                 for s in sets], pa.binary())})
 
@@ -221,12 +225,6 @@ def _join_group(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[a], "b": ids[b]})
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column(1)]
-        yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(sets, pa.binary())})
-
-
 def _verified_links(members: DataFrame, percent: int) -> DataFrame:
     """Links between ``members`` (id, family, shingles), enough to connect what is linked."""
     spark = members.sparkSession
@@ -275,16 +273,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = written(spark, texts.mapInArrow(lambda b: _profile(b, words), "doc_id long, n long, digest binary"),
-                       "shingle-profiles")
+    part = first_part(percent)
+    profiles = written(spark, texts.mapInArrow(
+        lambda b: _profile(b, words, part), "doc_id long, n long, n_part long, digest binary"), "shingle-profiles")
     leaders = written(spark, profiles.filter("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("leader"), F.first("n").alias("size")), "shingle-leaders")
+        F.min("doc_id").alias("leader"), F.first("n").alias("size"), F.first("n_part").alias("part_size")),
+        "shingle-leaders")
     # One text for each distinct set, if enough of it occurs elsewhere.
-    able = (shared_shingles(texts, words).join(leaders, F.col("id") == F.col("leader"))
-            .filter(F.col("shared") * 100 >= F.col("size") * percent).select("id").distinct())
-    sets = written(spark, texts.join(written(spark, able, "near-duplicate-candidates"), "id").select("id", "text")
-                   .mapInArrow(lambda b: _shingle_rows(b, words), "id long, shingles binary")
-                   .filter("length(shingles) > 0"), "shingle-sets")
+    sets = written(spark, candidate_sets(texts, leaders, words, percent), "shingle-sets")
     families = components(sets.mapInArrow(lambda b: _key_rows(b, percent), _ROWS).repartition("key")
                           .sortWithinPartitions("key", "a").mapInArrow(_link_runs, "a long, b long"))
     links = _verified_links(sets.join(families.withColumnRenamed("root", "family"), "id"), percent)

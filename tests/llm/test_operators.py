@@ -23,7 +23,7 @@ import corpus_pipeline
 from larkspur.llm import dedup, licences, near_duplicates, neighbours, packing, quality, quotations, secrets
 from larkspur.llm import token_counts, token_ids
 from larkspur.llm.encoding import TokenizerFile
-from larkspur.llm.shared_shingles import shared_shingles
+from larkspur.llm.shared_shingles import _blocks, below, candidate_sets, first_part, shared_shingles
 from larkspur.llm.shingles import shingle_set
 
 TEXTS = ["", None, " ", "one", "Hello  world,\n it's 3 o'clock.  ", "a<|endoftext|> b  <|endoftext|>", "naïve 東京   🙂 x",
@@ -172,6 +172,32 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, group_size):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+def test_documents_without_a_similar_one_send_few_shingles():
+    texts = [" ".join(f"w{i}x{j}" for j in range(1_000)) for i in range(20)]
+    batch = pa.record_batch({"id": pa.array(range(20), pa.int64()), "text": texts})
+    sent = sum(len(rows) for rows in _blocks(iter([batch]), 3, first_part(90)))
+    assert 0 < sent < 20 * 998 / 3
+
+
+def test_candidates_lose_no_similar_document(spark):
+    # Sets of every size up to 60 shingles, each with a copy that lacks as much of it as a link allows.
+    rows, able = [], set()
+    for n in range(1, 61):
+        words = [f"n{n}w{i}" for i in range(n + 2)]
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join(words[:len(words) - n // 10]))]
+        if n >= 10:
+            able |= {2 * n, 2 * n + 1}
+    rows += [(1_000 + i, " ".join(f"own{i}w{j}" for j in range(50))) for i in range(20)]
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(7)
+    sizes = {}
+    for i, text in rows:
+        sizes.setdefault(text, (i, shingle_set(text, 3)))
+    leaders = spark.createDataFrame(
+        [(i, len(s), len(below(s, first_part(90)))) for i, s in sizes.values()], "leader long, size long, part_size long")
+    found = {r.id for r in candidate_sets(texts, leaders, 3, 90).collect()}
+    assert able <= found and not any(i >= 1_000 for i in found)
+
+
 def test_shared_shingles_are_counted_over_all_tasks(spark):
     common = " ".join(f"passage{i}" for i in range(40))
     texts = [f"own{i} {common} end{i} of{i} text{i}" for i in range(9)] + [common, None, "", "alone here today", "a b c d", "b c d e"]
