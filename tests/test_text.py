@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.functions.text import ENGLISH_STOP_WORDS, english_stop_words
 from larkspur.models.text import content_token_rows, token_rows
@@ -185,6 +186,23 @@ def test_stream_scoring_matches_classifier(spark, sf_small):
     assert all(len(v) == 1 for v in by_text.values())
 
 
+def test_one_row_group_is_scored_on_all_cores(spark, tmp_path):
+    from larkspur.models.text import fit_text_classifier
+    from larkspur.streaming import scoring
+
+    # Made-up messages in one file with a single row group.
+    rows = [(i, "spam" if i % 3 else "ham", f"win prize {i % 7}" if i % 3 else f"see you {i % 5}") for i in range(400)]
+    df = spark.createDataFrame(rows, "msg_id long, label string, text string")
+    df.coalesce(1).write.parquet(f"{tmp_path}/in")
+    train = spark.read.parquet(f"{tmp_path}/in").withColumn("y", (F.col("label") == "spam").cast("double"))
+    model = fit_text_classifier(train, "msg_id", "text", "y", penalty=0.1).model
+    scoring.run_to_end(scoring.start_scoring(spark, model, f"{tmp_path}/in", str(tmp_path)))
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert {r.msg_id: r.prediction for r in scores.collect()} == {i: label for i, label, _ in rows}
+    files = scores.groupBy(F.input_file_name()).count().collect()
+    assert len(files) == spark.sparkContext.defaultParallelism and max(r["count"] for r in files) < 200
+
+
 _ALPHABET = "aB zZ\t\n\x0b\x0c\r.!é1Ü"
 
 
