@@ -11,11 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.operators import paths
 from larkspur.operators.cooccurrence import pair_counts
 from larkspur.operators.paths import frequent_paths
 from larkspur.operators.timelines import carry_forward, running_total
 from larkspur.plans import buyers, prices, recommendations, shop
-from larkspur.session import latest_run, table_path
+from larkspur.session import latest_run, table_path, written
 from larkspur.sources.tables import SHOP_EVENTS
 
 START = dt.datetime(2019, 11, 1)
@@ -107,6 +108,31 @@ def test_frequent_paths_equal_brute_force(spark, small_partitions):
     assert {r.all_sequences for r in found} == {40}
 
 
+@pytest.mark.parametrize("longest_row", [0, 8, 10])
+def test_frequent_paths_of_sequences_too_long_for_one_row(spark, small_partitions, longest_row):
+    rng = random.Random(5)
+    rows = [(seq, rng.randrange(9), rng.choice("aabcd")) for seq in range(40) for _ in range(5 + seq % 7)]
+    df = spark.createDataFrame(rows, "seq int, at int, step string").withColumn("at", F.timestamp_seconds("at"))
+    found = frequent_paths(df, "seq", "at", "step", 6, (1, 50), longest_row=longest_row).collect()
+    assert {tuple(r.path): r.sequences for r in found} == _paths_by_brute_force(rows, 6)
+    assert {r.all_sequences for r in found} == {40}
+
+
+def test_frequent_paths_write_no_row_for_each_path_of_a_sequence(spark, monkeypatch):
+    rows_written = []
+
+    def counted(*args):
+        table = written(*args)
+        rows_written.append(table.count())
+        return table
+
+    monkeypatch.setattr(paths, "written", counted)
+    df = spark.range(30).selectExpr("id AS seq", "posexplode(split('a b c d e f g', ' ')) AS (at, step)").withColumn(
+        "at", F.timestamp_seconds("at"))
+    assert frequent_paths(df, "seq", "at", "step", 10, (1, 50)).count() == 2**7 - 8
+    assert sum(rows_written) <= df.count()
+
+
 def test_no_frequent_paths(spark):
     df = spark.createDataFrame([(1, 1, "a")], "seq int, at int, step string").withColumn(
         "at", F.timestamp_seconds("at"))
