op2_secret_scan: search each text once, and with quicker patterns

Symptom: The secret scan took 446 JVM CPU seconds for each GB of documents, nearly all of it in regular expressions.
Evidence: Stack samples showed Java trying four character ranges in turn at every letter, and both passes over the texts ran all patterns.
Fix: List the symbols of long strings one by one, look for an assignment's sign before its name, and search for hexadecimal runs only in texts with long strings. Callers that do not need the texts back (keep_text=False) write what was found once instead of searching again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1106 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 60 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7892 -> 1480 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.09 GB, longest task 134 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -66,7 +66,7 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of secrets in every document."""
-    found = secrets.find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    found = secrets.find_secrets(_table(spark, base_dir, "documents").select("doc_id", "text"), keep_text=False)
     base = F.filter("secrets", lambda s: s["kind"] < 3)
 
     def count(kind: str) -> Column:

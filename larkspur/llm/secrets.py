@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.operators.tables import unused_name
+from larkspur.session import written
 
 # (kind, pattern, shortest value): the value is group 2 for assignments, else the match.
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -32,8 +33,12 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Java looks symbols that are listed one by one up in a table, but tries ranges in turn, and this runs at every letter.
+CANDIDATE = f"(?<![{ALPHABET}_-])[{ALPHABET}_-]{{20,}}"
+# The sign in each assignment, right behind one of the names or behind many spaces.  Texts have far fewer signs than
+# letters at which a name may start, so texts without an assignment are told quickly.
+ASSIGNMENT_SIGN = r"""[:=](?<=(?i:password|passwd|secret|token|api_?key)["']?\x20{0,30}[:=]|\x20{31}[:=])"""
 _SPAN = "array<struct<start:int,end:int,kind:int>>"
 
 # Chance that two letters of ordinary writing are the same (index of coincidence).
@@ -66,19 +71,24 @@ def _lengths_to_spans(gaps: Column, hits: Column, kind: int) -> Column:
     return F.aggregate(pairs, start, step, lambda acc: acc["spans"])
 
 
-def _spans(text: Column, pattern: str, kind: int) -> Column:
-    """Start and end, in code points, of each match of ``pattern`` from left to right."""
+def _spans(text: Column, pattern: str, kind: int, possible: Column | None = None) -> Column:
+    """Start and end, in code points, of each match of ``pattern`` from left to right.
+
+    ``possible`` must hold for each text with a match; the others are not searched.
+    """
+    possible = text.rlike(pattern) if possible is None else possible
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     hits = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.char_length)
-    return (F.when(text.rlike(pattern), _lengths_to_spans(gaps, hits, kind))
+    return (F.when(possible, _lengths_to_spans(gaps, hits, kind))
             .otherwise(F.array().cast(_SPAN)))
 
 
 def _assignments(text: Column) -> Column:
     """Assignments whose value has at least eight characters."""
     values = F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2))
-    long_enough = F.zip_with(_spans(text, ASSIGNMENT, 0), values, lambda s, v: F.when(F.length(v) >= 8, s))
-    return F.when(text.rlike(ASSIGNMENT), F.array_compact(long_enough)).otherwise(F.array().cast(_SPAN))
+    possible = text.rlike(ASSIGNMENT_SIGN)
+    long_enough = F.zip_with(_spans(text, ASSIGNMENT, 0, possible), values, lambda s, v: F.when(F.length(v) >= 8, s))
+    return F.when(possible, F.array_compact(long_enough)).otherwise(F.array().cast(_SPAN))
 
 
 def _normal_tail(z: Column) -> Column:
@@ -159,15 +169,18 @@ def _tested(span: Column, text: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame, text_col: str, names: list[str]) -> DataFrame:
-    """Add columns ``names``: the text, its pattern matches, and the tested candidates apart from them."""
-    text, base = F.col(names[0]), F.col(names[1])
+    """Add columns ``names``: the text, its long strings, its pattern matches, and the tested candidates apart from them."""
+    text, long, base = (F.col(name) for name in names[:3])
     none = F.array().cast(_SPAN)
+    # A run of hexadecimal symbols is part of a long string.
     found = docs.withColumn(names[0], F.coalesce(F.col(text_col), F.lit(""))).withColumn(
-        names[1], F.concat(_assignments(text), _spans(text, ACCESS_KEY, 1), _spans(text, HEX_RUN, 2)))
-    free = F.filter(_spans(text, CANDIDATE, 3), lambda c: ~F.exists(
+        names[1], _spans(text, CANDIDATE, 3)).withColumn(
+        names[2], F.concat(_assignments(text), _spans(text, ACCESS_KEY, 1),
+                           _spans(text, HEX_RUN, 2, F.size(long) > 0)))
+    free = F.filter(long, lambda c: ~F.exists(
         base, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
-    return found.withColumn(names[2], F.transform(F.when(F.size(base) >= 0, free).otherwise(none),
-                                                   lambda c: _tested(c, text)))
+    return found.withColumn(names[3], F.transform(F.when(F.size(base) >= 0, free).otherwise(none),
+                                                  lambda c: _tested(c, text)))
 
 
 def accepted_steps(candidates: DataFrame, false_share: float) -> dict[int, int]:
@@ -191,27 +204,36 @@ def accepted_steps(candidates: DataFrame, false_share: float) -> dict[int, int]:
 
 
 def find_secrets(docs: DataFrame, out_col: str = "secrets", false_share: float = 0.01,
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``out_col``: the spans of secrets in each text, by start, then kind.
 
     A span is (start, end, kind): code points, end exclusive, and a position
     in ``KINDS``.  Null and empty texts have none.  All columns stay, one of
     the name ``out_col`` is replaced; repeated rows get the same spans.
+
+    Which candidates are secrets shows only when all texts have been searched.
+    Without ``keep_text`` the result lacks the texts, and what was found in
+    them is written meanwhile, so that they are searched once, not twice.
     """
-    names = [unused_name([*docs.columns, out_col], name) for name in ("_text", "_base", "_tested")]
-    accepted = accepted_steps(
-        _with_spans(docs.select(text_col), text_col, names)
-        .select(F.explode(names[2]).alias("c")).select("c.group", "c.step", "c.value"), false_share)
+    names = [unused_name([*docs.columns, out_col], name) for name in ("_text", "_long", "_base", "_tested")]
+    if keep_text:
+        searched = _with_spans(docs, text_col, names)
+        tested = _with_spans(docs.select(text_col).filter(F.col(text_col).rlike(CANDIDATE)), text_col, names)
+    else:
+        searched = tested = written(docs.sparkSession, _with_spans(docs, text_col, names).drop(
+            text_col, *names[:2]), "secret-candidates")
+    # A plain explode would have Spark search every text once more, to leave out those without candidates.
+    candidates = tested.select(F.explode_outer(names[3]).alias("c")).filter("c IS NOT NULL")
+    accepted = accepted_steps(candidates.select("c.group", "c.step", "c.value"), false_share)
     limits = F.create_map(*[F.lit(x) for pair in (accepted or {0: 0}).items() for x in pair])
     more = F.transform(
-        F.filter(names[2], lambda c: c["step"] >= F.try_element_at(limits, c["group"])),
+        F.filter(names[3], lambda c: c["step"] >= F.try_element_at(limits, c["group"])),
         lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind")))
 
     def by_place(a: Column, b: Column) -> Column:
         return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
 
-    return (_with_spans(docs, text_col, names)
-            .withColumn(out_col, F.array_sort(F.concat(names[1], more), by_place)).drop(*names))
+    return searched.withColumn(out_col, F.array_sort(F.concat(names[2], more), by_place)).drop(*names)
 
 
 def span_list(spans: Column) -> Column:

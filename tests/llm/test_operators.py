@@ -228,6 +228,38 @@ def test_rows_are_dropped_one_by_one(spark):
     assert sorted((r.doc_id or 0, r.text[0]) for r in left.collect()) == [(0, "d"), (1, "a"), (2, "b"), (3, "c")]
 
 
+def test_fixed_patterns_find_what_a_plain_search_finds(spark):
+    """Texts are made up of parts that stand close to a match or just miss one."""
+    rng = random.Random(5)
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", "=", ":", "\"", "'", " ", " " * 30, " " * 31, " " * 70,
+             "\n", "é", "🙂", "AKIA" + "Q7" * 6, "0a" * 16, "0a" * 15, "abcdefgh", "x.y=", "-", "/"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(3000)] + ["", None]
+
+    def plain(text):
+        found = [(m.start(), m.end(), 0) for m in re.finditer(secrets.ASSIGNMENT, text) if len(m[2]) >= 8]
+        for kind, pattern in ((1, secrets.ACCESS_KEY), (2, secrets.HEX_RUN)):
+            found += [(m.start(), m.end(), kind) for m in re.finditer(pattern, text)]
+        return sorted(found, key=lambda s: (s[0], s[2]))
+
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {r.doc_id: [tuple(s) for s in r.secrets if s.kind < 3] for r in found.collect()}
+    assert rows == {i: plain(text or "") for i, text in enumerate(texts)}
+    assert sum(map(bool, rows.values())) > 300
+    # Texts are told apart by the signs in them, not by trying every letter as the start of a name.
+    assert not re.search(r"RLIKE\(_text#\d+, \(\?i\)", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_without_the_texts_secrets_are_the_same_and_texts_are_searched_once(spark, tmp_path):
+    key = "Zk3vQ9xT1bLw7RfYp2HsN8dJc5UgAe0MiXo4KtBV"
+    texts = [(1, f"see {key} there"), (1, f"see {key} there"), (None, f"token: {key}"), (2, None), (3, ""), (4, "plain words")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    table = spark.read.parquet(f"{tmp_path}/texts")
+    short = secrets.find_secrets(table, keep_text=False)
+    assert short.columns == ["doc_id", "secrets"]
+    assert sorted(map(str, short.collect())) == sorted(map(str, secrets.find_secrets(table).drop("text").collect()))
+    assert "RLIKE(_text" not in short._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_secrets_are_found_and_redacted(spark):
     key = "Zk3vQ9xT1bLw7RfYp2HsN8dJc5UgAe0MiXo4KtBV"
     texts = [f"é token = \"{'0af3' * 10}\" end", "password: short", "AKIA" + "Q7" * 8, f"see {key} there", None, "",
