@@ -16,6 +16,7 @@ from larkspur.sources.csv import (
     read_typed_subset,
     write_csv_header,
 )
+from larkspur.sources.ingest import distinct_by_day
 from larkspur.sources.tables import table_from_rows
 
 
@@ -81,3 +82,27 @@ def test_awkward_names_and_positions(spark):
     assert select_named(df, ["price.mean", "sum(x)"]).columns == ["price.mean", "sum(x)"]
     assert select_positional(df, 1, 3).columns == ["price.mean", "sum(x)"]
     assert safe_name("Bytes Transferred") == "bytes_transferred"
+
+
+def test_distinct_events_are_dealt_by_day_without_a_sampling_pass(spark):
+    """Made-up events: one large day, one small, with repeated rows and nulls."""
+    events = spark.sql("""
+        SELECT timestamp'2024-05-01 00:00:00' + make_dt_interval(0, 0, 0, id % 80000) AS event_time,
+               CASE WHEN id % 80000 > 0 THEN uuid(7) END AS brand FROM range(80000)
+        UNION ALL SELECT timestamp'2024-05-02 10:00:00', brand FROM VALUES ('a'), ('a'), (NULL), (NULL), (NULL) AS t(brand)""")
+    folder, size = f"{_scratch()}/days", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        dealt = distinct_by_day(events)
+        # Range partitioning would read all rows once more, to find the bounds.
+        assert "rangepartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+        dealt.write.partitionBy("event_date").parquet(folder)
+    finally:
+        spark.conf.set(size, before)
+    rows = spark.read.parquet(folder)
+    small = rows.where("event_date = '2024-05-02'").select("brand", "copies").collect()
+    assert {tuple(r) for r in small} == {("a", 2), (None, 3)} and len(small) == 2
+    assert rows.where("event_date = '2024-05-01'").count() == 80000
+    # The large day is written by several tasks.
+    assert sum(f.endswith(".parquet") for f in os.listdir(f"{folder}/event_date=2024-05-01")) > 1
