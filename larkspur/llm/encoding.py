op8_best_fit_packing: encode texts in stretches instead of word by word

Symptom: Packing took 293 Python CPU seconds for each GB of documents, almost all of it to encode them.
Evidence: In a profile of 8000 documents, one word in four was not in the word cache, and each such word cost a separate tiktoken call.
Fix: Give tiktoken stretches of about 10,000 characters, cut where no token can reach across, and drop the word cache. Tokenizer files that tiktoken cannot read exactly still go through the tokenizers library, now without that cache; this took 8 to 27 % longer in a short trial.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 579 -> 422 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3917 -> 2451 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 99 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 225 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -3,7 +3,7 @@
 A tokenizer file is read once where the program runs and travels with the
 tasks (a few MB, fixed by the tokenizer, not by the data).  ``TextEncoder``
 gives the ids the tokenizers library gives with ``add_special_tokens=False``,
-but encodes each distinct word once per worker and reuses its ids.
+but leaves plain byte-level texts to tiktoken, which is quicker.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # no byte-level token reaches across such a place.
 WORD_CUT = re.compile(r" (?=\S)")
 
-CACHED_WORDS = 50_000
-LONGEST_CACHED = 64
+# Characters that are encoded at once, up to the next such place.  This bounds the memory for the ids of a long text.
+STRETCH = 10_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -37,30 +37,6 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class _Words(dict):
-    """Ids of words as packed little-endian integers; recently used words are kept.
-
-    When ``CACHED_WORDS`` new words have come in, they become the older
-    generation and the one before is let go, which bounds the memory.
-    """
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode, self.older = encode, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = array("I", self.encode(" " + word)).tobytes()
-            if len(word) > LONGEST_CACHED:
-                return ids
-        if len(self) >= CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file, special strings read as the library does by default."""
 
@@ -74,7 +50,7 @@ class TextEncoder:
         spec = json.loads(content)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = re.compile("|".join(map(re.escape, self.added))) if self.added else None
-        self.words = _Words(self._word_encoder(spec)) if self._cuts_at_words(spec) else None
+        self.quick = self._quick_encoder(spec) if self._cuts_at_words(spec) else None
 
     @staticmethod
     def _cuts_at_words(spec: dict) -> bool:
@@ -85,18 +61,17 @@ class TextEncoder:
                 and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                 and not split.get("add_prefix_space"))
 
-    def _word_encoder(self, spec: dict):
-        """The quickest exact way to encode one word.
+    def _quick_encoder(self, spec: dict):
+        """tiktoken's function from a text to its ids, or None where the ids could differ.
 
         tiktoken merges by vocabulary id.  That equals merging by the file's
-        merge list where merges are numbered in list order; otherwise the
-        tokenizers library encodes the words too.
+        merge list only where merges are numbered in list order.
         """
         vocab, symbols = spec["model"]["vocab"], byte_symbols()
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         made = [vocab["".join(m)] for m in merges]
         if made != sorted(made) or len(set(made)) != len(made):
-            return lambda word: self.tokenizer.encode(word, add_special_tokens=False).ids
+            return None
         import tiktoken
 
         ranks = {bytes(symbols[c] for c in piece): i for piece, i in vocab.items()
@@ -106,19 +81,21 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.words is None or self.special and self.special.search(text):
+        if self.quick is None or self.special and self.special.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if not text:
-            return b""
-        first, *rest = WORD_CUT.split(text)
-        head = array("I", self.words.encode(first)).tobytes() if first else b""
-        return head + b"".join(map(self.words.__getitem__, rest))
+        ids, start = [], 0
+        while start < len(text):
+            cut = WORD_CUT.search(text, start + STRETCH)
+            end = cut.start() if cut else len(text)
+            ids.append(array("I", self.quick(text[start:end])).tobytes())
+            start = end
+        return b"".join(ids)
 
     def encode_word(self, word: str) -> bytes:
-        """The ids of a single word, which is not kept."""
-        if self.words is None or word in self.added:
+        """The ids of a single word."""
+        if self.quick is None or word in self.added:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return array("I", self.words.encode(word)).tobytes()
+        return array("I", self.quick(word)).tobytes()
 
 
 def byte_pieces(content: bytes) -> dict[int, bytes]:

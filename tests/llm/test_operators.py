@@ -64,6 +64,17 @@ def test_random_words_encode_as_in_the_library(tokenizer):
         assert list(np.frombuffer(tokenizer.encoder().encode(text), "<u4")) == library_ids(tokenizer, text)
 
 
+def test_long_texts_are_encoded_in_few_stretches(tokenizer, monkeypatch):
+    rng, encoder, calls = random.Random(2), tokenizer.encoder(), []
+    quick = encoder.quick
+    monkeypatch.setattr(encoder, "quick", lambda text: calls.append(text) or quick(text))
+    for gaps in ([" "], [" ", "  ", "\n", " \n ", "\t", "   "]):
+        text = "".join(rng.choice(["it's", "word", "東京", "🙂", "12,5", "."]) + rng.choice(gaps) for _ in range(20_000))
+        calls.clear()
+        assert list(np.frombuffer(encoder.encode(text), "<u4")) == library_ids(tokenizer, text)
+        assert "".join(calls) == text and 1 < len(calls) <= len(text) // 10_000 + 1
+
+
 def test_words_are_cut_before_single_spaces():
     rng = random.Random(3)
     for symbols in ("ab ", "ab \n", "a \0", "é \u00a0\t", "abcdefgh "):
